@@ -28,6 +28,7 @@ def spark():
         folder = tempfile.mkdtemp(prefix="borrowscope-ckpt-", dir="/tmp")
         session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
+    session.sparkContext.setLogLevel("ERROR")
     yield session
 
 
