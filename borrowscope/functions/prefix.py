@@ -16,27 +16,33 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 
 
-def running_counts(levels: DataFrame, keys: list[str], value: str, weight: str,
-                   descending: bool = False, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def running_counts(levels: DataFrame, keys: list[str], value: str, weight: str | None,
+                   descending: bool = False, buckets: int = DEFAULT_BUCKETS,
+                   tiebreak: tuple[str, ...] = ()) -> DataFrame:
     """Add ``before`` and ``through``: total weight of rows ordered strictly before
-    each row, and including it, within its key group. ``value`` must be
-    distinct within a group (one row per distinct value)."""
+    each row, and including it, within its key group.
+
+    Rows are ordered by ``value`` (then ``tiebreak``); the order must be total,
+    e.g. one row per distinct value. ``weight`` None counts each row as 1.
+    """
     keys = list(keys)
-    order_value = -F.col(value) if descending else F.col(value)
-    x = levels.withColumn("_ov", order_value.cast("double"))
+    w = F.col(weight) if weight else F.lit(1)
+    x = levels.withColumn("_w", w).withColumn(
+        "_ov", (-F.col(value) if descending else F.col(value)).cast("double"))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = (x.groupBy(*keys).agg(F.percentile_approx("_ov", probs, 10000).alias("_bounds"))
-              if keys else x.agg(F.percentile_approx("_ov", probs, 10000).alias("_bounds")))
+    bound_agg = F.percentile_approx("_ov", probs, 10000).alias("_bounds")
+    bounds = x.groupBy(*keys).agg(bound_agg) if keys else x.agg(bound_agg)
     x = x.join(F.broadcast(bounds), keys, "inner") if keys else x.crossJoin(F.broadcast(bounds))
     x = x.withColumn("_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_ov")))).drop("_bounds")
-    totals = x.groupBy(*keys, "_bucket").agg(F.sum(weight).alias("_bt"))
+    totals = x.groupBy(*keys, "_bucket").agg(F.sum("_w").alias("_bt"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_bt").over(before), F.lit(0))).drop("_bt")
-    within = Window.partitionBy(*keys, "_bucket").orderBy("_ov").rowsBetween(Window.unboundedPreceding, 0)
+    order = [F.col(value).desc() if descending else F.col(value).asc()] + [F.col(c) for c in tiebreak]
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     x = x.join(offsets, keys + ["_bucket"], "inner")
-    return (x.withColumn("through", F.col("_off") + F.sum(weight).over(within))
-            .withColumn("before", F.col("through") - F.col(weight))
-            .drop("_ov", "_bucket", "_off"))
+    return (x.withColumn("through", F.col("_off") + F.sum("_w").over(within))
+            .withColumn("before", F.col("through") - F.col("_w"))
+            .drop("_ov", "_bucket", "_off", "_w"))
 
 
 def value_levels(df: DataFrame, keys: list[str], value: str) -> DataFrame:

@@ -19,3 +19,16 @@ def write_feature_table(spark: SparkSession, frame: DataFrame, output_path: str
     writer.parquet(path)
     back = spark.read.parquet(path)
     return back.select(*frame.columns)
+
+
+def write_manifest(spark: SparkSession, matrix: DataFrame, temporal: list[str], static: list[str],
+                   output_path: str | None = None) -> DataFrame:
+    """Write the feature table and, next to it, the ordered (kind, position, name) manifest."""
+    path = output_path or scratch_path(spark, "training-matrix")
+    matrix.write.mode("overwrite").parquet(f"{path}/features")
+    names = set(spark.read.parquet(f"{path}/features").columns)
+    rows = [("temporal", i, n) for i, n in enumerate(temporal) if f"{n}_t0" in names]
+    rows += [("static", i, n) for i, n in enumerate(static) if n in names]
+    manifest = spark.createDataFrame(rows, "kind string, position int, name string")
+    manifest.coalesce(1).write.mode("overwrite").parquet(f"{path}/manifest")
+    return spark.read.parquet(f"{path}/manifest")
