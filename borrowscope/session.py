@@ -56,3 +56,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def materialise(spark: SparkSession, df, name: str):
+    """Write a DataFrame to a fresh folder under the checkpoint root and read it back.
+
+    Used before a table is reused by several jobs (e.g. one per fold): later
+    jobs start from files on shared storage rather than recomputing, or
+    losing, a long lineage when an executor goes away.
+    """
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

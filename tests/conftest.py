@@ -23,7 +23,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("borrowscope-tests", master="local[8]",
-                            conf={"spark.sql.shuffle.partitions": "8"})
+                            conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="borrowscope-ckpt-", dir="/tmp")
         session.conf.set("spark.checkpoint.dir", folder)
