@@ -77,7 +77,7 @@ def prepare_transactions(tx: DataFrame, extra_columns: tuple[str, ...] = (),
             .withColumn("outflow_amount", F.greatest(-F.col("signed_amount"), F.lit(0.0))))
 
 
-def monthly_financials(prepared: DataFrame) -> DataFrame:
+def monthly_financials(prepared: DataFrame, extra_aggregates: tuple = (), extra_names: tuple = ()) -> DataFrame:
     """Inflow, outflow, balance and size aggregates per (borrower_id, month).
 
     A plain grouped aggregate: partial aggregation runs before the shuffle, so a
@@ -93,11 +93,11 @@ def monthly_financials(prepared: DataFrame) -> DataFrame:
         F.coalesce(F.stddev_samp(balance), F.lit(0.0)).alias("balance_volatility"),
         F.avg("amount").alias("average_transaction"),
         F.median("amount").alias("median_transaction"),
-        F.count(F.lit(1)).alias("transaction_count"))
+        F.count(F.lit(1)).alias("transaction_count"), *extra_aggregates)
         .withColumn("net_cashflow", F.col("monthly_inflow") - F.col("monthly_outflow"))
         .select("borrower_id", "month", "monthly_inflow", "monthly_outflow", "net_cashflow",
                 "average_balance", "balance_volatility", "average_transaction",
-                "median_transaction", "transaction_count"))
+                "median_transaction", "transaction_count", *extra_names))
 
 
 def _regularity(mean: Column, std: Column) -> Column:
@@ -237,21 +237,32 @@ def behaviour_scores(features: DataFrame) -> DataFrame:
     return out
 
 
-def engineer_features(tx: DataFrame, analysis_date=None) -> DataFrame:
+def labels_from_monthly(monthly: DataFrame, rate: str = "default_rate") -> DataFrame:
+    """defaulted per borrower from per-month default rates (latest month > 0.5)."""
+    return (monthly.groupBy("borrower_id").agg(F.max_by(F.col(rate), F.col("month")).alias("_r"))
+            .select("borrower_id", (F.col("_r") > 0.5).cast("int").alias("defaulted")))
+
+
+def engineer_features(tx: DataFrame, analysis_date=None, materialise_with=None) -> DataFrame:
     """The 38-column borrower-month frame: id, month, 35 features and the label.
 
-    Prepared rows are aggregated once to borrower-months; everything after
-    that works on the borrower-month table, which is far smaller than the log.
+    Prepared rows feed two aggregations only: the borrower-month aggregate
+    (which also carries the monthly default rate for the label) and the
+    dormancy gaps. Everything after that works on the borrower-month table,
+    far smaller than the log; ``materialise_with`` (a callable writing a
+    DataFrame to shared storage and reading it back) cuts the lineage before
+    the two-pass global normalisation.
     """
     prepared = prepare_transactions(tx)
-    monthly = monthly_financials(prepared)
-    ratios = behaviour_ratios(monthly)
+    monthly = monthly_financials(prepared, (F.avg("default_label").alias("default_rate"),), ("default_rate",))
+    labels = labels_from_monthly(monthly)
+    ratios = behaviour_ratios(monthly.drop("default_rate"))
     dormancy = dormancy_features(prepared, analysis_date).drop("last_transaction")
-    labels = default_labels(prepared).select("borrower_id", "defaulted")
-    frame = season_flags(ratios.join(dormancy, "borrower_id", "left"))
+    frame = season_flags(ratios.join(dormancy, "borrower_id", "left")).join(labels, "borrower_id", "left")
+    if materialise_with is not None:
+        frame = materialise_with(frame)
     scored = behaviour_scores(frame)
-    return (scored.join(labels, "borrower_id", "left")
-            .select("borrower_id", "month", *FEATURE_ORDER, "defaulted"))
+    return scored.select("borrower_id", "month", *FEATURE_ORDER, "defaulted")
 
 
 def static_borrower_features(prepared: DataFrame, monthly: DataFrame, borrowers: DataFrame) -> DataFrame:
