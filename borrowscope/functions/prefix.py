@@ -18,12 +18,13 @@ DEFAULT_BUCKETS = 64
 
 def running_counts(levels: DataFrame, keys: list[str], value: str, weight: str | None,
                    descending: bool = False, buckets: int = DEFAULT_BUCKETS,
-                   tiebreak: tuple[str, ...] = ()) -> DataFrame:
+                   tiebreak: tuple[str, ...] = (), extra: tuple[str, ...] = ()) -> DataFrame:
     """Add ``before`` and ``through``: total weight of rows ordered strictly before
     each row, and including it, within its key group.
 
     Rows are ordered by ``value`` (then ``tiebreak``); the order must be total,
     e.g. one row per distinct value. ``weight`` None counts each row as 1.
+    Each column in ``extra`` gets its own running total ``through_<name>``.
     """
     keys = list(keys)
     w = F.col(weight) if weight else F.lit(1)
@@ -34,12 +35,15 @@ def running_counts(levels: DataFrame, keys: list[str], value: str, weight: str |
     bounds = x.groupBy(*keys).agg(bound_agg) if keys else x.agg(bound_agg)
     x = x.join(F.broadcast(bounds), keys, "inner") if keys else x.crossJoin(F.broadcast(bounds))
     x = x.withColumn("_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_ov")))).drop("_bounds")
-    totals = x.groupBy(*keys, "_bucket").agg(F.sum("_w").alias("_bt"))
+    totals = x.groupBy(*keys, "_bucket").agg(F.sum("_w").alias("_bt"), *[F.sum(c).alias(f"_bt_{c}") for c in extra])
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_bt").over(before), F.lit(0))).drop("_bt")
+    offsets = totals.select(*keys, "_bucket", F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off"),
+                            *[F.coalesce(F.sum(f"_bt_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in extra])
     order = [F.col(value).desc() if descending else F.col(value).asc()] + [F.col(c) for c in tiebreak]
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     x = x.join(offsets, keys + ["_bucket"], "inner")
+    for c in extra:
+        x = x.withColumn(f"through_{c}", F.col(f"_off_{c}") + F.sum(c).over(within)).drop(f"_off_{c}")
     return (x.withColumn("through", F.col("_off") + F.sum("_w").over(within))
             .withColumn("before", F.col("through") - F.col("_w"))
             .drop("_ov", "_bucket", "_off", "_w"))

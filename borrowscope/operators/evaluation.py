@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from borrowscope.functions.prefix import running_counts
+
 GROUP = ("model", "config")
 F1_EPS = 1e-9
 
@@ -29,14 +31,15 @@ def score_levels(predictions: DataFrame, keys=GROUP) -> DataFrame:
     keys = list(keys)
     levels = (scored(predictions).groupBy(*keys, F.col("probability").alias("threshold"))
               .agg(F.count(F.lit(1)).alias("n_at"), F.sum("label").cast("bigint").alias("tp_at")))
-    down = Window.partitionBy(*keys).orderBy(F.col("threshold").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    return levels.select(
-        *keys, "threshold", "n_at", "tp_at", (F.col("n_at") - F.col("tp_at")).alias("neg_at"),
-        F.sum("n_at").over(down).alias("cn"), F.sum("tp_at").over(down).alias("ctp"),
-        F.sum("tp_at").over(whole).alias("pos"), F.sum("n_at").over(whole).alias("n"),
-    ).withColumn("neg", F.col("n") - F.col("pos"))
+    # Cumulative counts over scores >= threshold: a bucketed prefix sum, so a
+    # group with many distinct scores is still ordered across many tasks.
+    run = running_counts(levels, keys, "threshold", "n_at", descending=True, extra=("tp_at",)).select(
+        *keys, "threshold", "n_at", "tp_at", F.col("through").alias("cn"), F.col("through_tp_at").alias("ctp"))
+    totals = levels.groupBy(*keys).agg(F.sum("tp_at").alias("pos"), F.sum("n_at").alias("n"))
+    return (run.join(totals, keys)
+            .select(*keys, "threshold", "n_at", "tp_at", (F.col("n_at") - F.col("tp_at")).alias("neg_at"),
+                    "cn", "ctp", "pos", "n")
+            .withColumn("neg", F.col("n") - F.col("pos")))
 
 
 def _div0(num: Column, den: Column) -> Column:
@@ -269,8 +272,7 @@ def _top_rows(rows: DataFrame, keys, k: int, descending: bool) -> DataFrame:
     keys = list(keys)
     order = F.col("probability").desc() if descending else F.col("probability").asc()
     levels = rows.groupBy(*keys, "probability").agg(F.count(F.lit(1)).alias("c"))
-    running = F.sum("c").over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
-    levels = levels.withColumn("before", running - F.col("c"))
+    levels = running_counts(levels, keys, "probability", "c", descending=descending)
     cut = levels.where(F.col("before") < k).select(*keys, "probability")
     kept = rows.join(cut, keys + ["probability"], "left_semi")
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order, F.col("borrower_id")))
