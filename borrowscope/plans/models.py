@@ -84,6 +84,39 @@ def static_mlp_oof(spark, base_dir) -> DataFrame:
     return preds
 
 
+def _trained_hybrid(spark, base_dir, config=None):
+    from borrowscope.operators import recurrent as R
+    config = config or R.TrainingConfig()
+    matrix, folds = _matrix_and_folds(spark, base_dir)
+    early_stop = D.early_stop_slice(folds, config.k)
+    data = materialise(spark, R.prepare_input(matrix, folds, early_stop, config.k), "hybrid-input").persist()
+    return data, R.train_fold_models(data, config)
+
+
+def hybrid_sequence_model_oof(spark, base_dir) -> DataFrame:
+    """Out-of-fold probabilities of the GRU sequence + static encoder network.
+
+    Each fold model is trained data-parallel with early stopping on its
+    stratified 15% slice and scores only the borrowers of its held-out fold.
+    """
+    from borrowscope.operators import recurrent as R
+    data, model = _trained_hybrid(spark, base_dir)
+    return R.score_held_out(data, model)
+
+
+def branch_ablation_shares(spark, base_dir) -> DataFrame:
+    """Share of the hybrid network's output owed to its sequence and static branches.
+
+    Every borrower is scored out of fold three times: as is, with the
+    sequence input replaced by its population mean, and with the static input
+    replaced by its mean. A branch's impact is 1 - corr(full, ablated) and
+    the shares are the impacts normalised to sum to one.
+    """
+    from borrowscope.operators import recurrent as R
+    data, model = _trained_hybrid(spark, base_dir)
+    return R.branch_shares(R.score_held_out(data, model, R.branch_means(data)))
+
+
 def stream_ablation(spark, base_dir) -> DataFrame:
     """Pooled metrics of logistic models on static-only, temporal-only and both streams."""
     matrix, folds = _matrix_and_folds(spark, base_dir)
