@@ -89,7 +89,7 @@ def _trained_hybrid(spark, base_dir, config=None):
     config = config or R.TrainingConfig()
     matrix, folds = _matrix_and_folds(spark, base_dir)
     early_stop = D.early_stop_slice(folds, config.k)
-    data = materialise(spark, R.prepare_input(matrix, folds, early_stop, config.k), "hybrid-input").persist()
+    data = materialise(spark, R.prepare_input(matrix, folds, early_stop, config.k, config.log_inputs), "hybrid-input").persist()
     return data, R.train_fold_models(data, config)
 
 

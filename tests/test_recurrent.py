@@ -103,10 +103,18 @@ def test_training_lowers_loss_and_scores_each_row_once(spark):
     scored = R.score_held_out(data, model, R.branch_means(data)).toPandas()
     assert sorted(scored.borrower_id) == sorted(pdf.borrower_id)
     assert ((scored.probability > 0) & (scored.probability < 1)).all()
-    shares = R.branch_shares(spark.createDataFrame(scored)).toPandas().set_index("branch")
-    assert set(shares.index) == {"sequence", "static"}
-    assert abs(shares.share.sum() - 1.0) < 1e-12
+    shares = R.branch_shares(spark.createDataFrame(scored)).toPandas()
+    pooled = shares[shares.fold.isna()].set_index("branch")
+    assert set(pooled.index) == {"sequence", "static"}
+    assert abs(pooled.share.sum() - 1.0) < 1e-12
     assert (shares.impact >= 0).all()
+    assert (pooled.n_rows == len(pdf)).all()
+    per_fold = shares[shares.fold.notna()]
+    assert sorted(per_fold.fold.unique()) == list(range(k))
+    assert np.allclose(per_fold.groupby("fold").share.sum(), 1.0)
+    # Pooled correlation checked against numpy on the same scores.
+    expect = np.corrcoef(scored.probability, scored.probability_static_mean)[0, 1]
+    assert abs(pooled.loc["static", "correlation"] - expect) < 1e-9
 
 
 def test_hybrid_oof_query_covers_each_borrower_once(spark, tiny_dir):
