@@ -73,3 +73,29 @@ def test_distribution_tails():
     assert t_two_sided(2.0, 10) == pytest.approx(0.0733880347707, rel=1e-9)
     assert f_upper(3.0, 2, 20) == pytest.approx(0.0725381502864, rel=1e-9)
     assert chi2_upper(3.84, 1) == pytest.approx(0.0500435212487, rel=1e-9)
+
+
+def test_spearman_mixed_null_patterns_match_pairwise_ranks(spark):
+    """Made-up rows: x and y share rows, z has its own NULLs, w is constant; ties throughout."""
+    import numpy as np
+    import pandas as pd
+
+    from borrowscope.operators.stats import spearman_matrix
+    rng = np.random.default_rng(7)
+    n = 60
+    pdf = pd.DataFrame({"x": rng.integers(0, 8, n).astype(float), "y": rng.normal(size=n).round(1),
+                        "z": rng.integers(0, 5, n).astype(float), "w": np.ones(n)})
+    pdf.loc[[3, 9, 20], "z"] = np.nan
+    pdf.loc[[5, 6], ["x", "y"]] = np.nan
+    sdf = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), "x double, y double, z double, w double")
+    got = spearman_matrix(sdf, ["x", "y", "z", "w"]).toPandas()
+    assert len(got) == 16
+    expect = pdf.corr(method="spearman")
+    for r in got.itertuples():
+        both = pdf[list(dict.fromkeys([r.col_a, r.col_b]))].dropna()
+        assert r.n == len(both)
+        e = expect.loc[r.col_a, r.col_b]
+        if pd.isna(e) or both.nunique().min() < 2:
+            assert r.rho is None or pd.isna(r.rho)
+        else:
+            assert abs(r.rho - e) < 1e-12, (r.col_a, r.col_b, r.rho, e)
