@@ -123,3 +123,18 @@ def test_hybrid_oof_query_covers_each_borrower_once(spark, tiny_dir):
     assert preds.borrower_id.is_unique
     assert ((preds.probability > 0) & (preds.probability < 1)).all()
     assert preds.groupby("fold").size().min() >= 1
+
+
+def test_branch_shares_constant_ablation_counts_as_full_impact(spark):
+    """Made-up scores: removing the static branch leaves a constant score."""
+    rows = [("a", 0, 0, 0.2, 0.25, 0.5), ("b", 0, 1, 0.6, 0.55, 0.5), ("c", 1, 0, 0.4, 0.45, 0.5),
+            ("d", 1, 1, 0.9, 0.7, 0.5)]
+    scored = spark.createDataFrame(rows, "borrower_id string, fold int, label int, probability double, "
+                                         "probability_sequence_mean double, probability_static_mean double")
+    out = R.branch_shares(scored).toPandas()
+    pooled = out[out.fold.isna()].set_index("branch")
+    assert pooled.loc["static", "impact"] == 1.0
+    assert pd.isna(pooled.loc["static", "correlation"])
+    expect = 1 - np.corrcoef([0.2, 0.6, 0.4, 0.9], [0.25, 0.55, 0.45, 0.7])[0, 1]
+    assert abs(pooled.loc["sequence", "impact"] - expect) < 1e-12
+    assert abs(pooled.share.sum() - 1.0) < 1e-12
