@@ -63,8 +63,10 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
     ``percentile`` and DuckDB's ``quantile_cont``.
     """
     keys = list(keys)
-    rc = running_counts(value_levels(df, keys, value), keys, value, "w", buckets=buckets)
-    n = rc.groupBy(*keys).agg(F.max("through").alias("n")) if keys else rc.agg(F.max("through").alias("n"))
+    levels = value_levels(df, keys, value)
+    rc = running_counts(levels, keys, value, "w", buckets=buckets)
+    # Group sizes from the value levels, so the running-count windows are evaluated once.
+    n = levels.groupBy(*keys).agg(F.sum("w").alias("n")) if keys else levels.agg(F.sum("w").alias("n"))
     rc = rc.join(n, keys, "inner") if keys else rc.crossJoin(F.broadcast(n))
     aggs = []
     for name, p in probs.items():
