@@ -35,6 +35,8 @@ _RANGES = 16
 #: A prefix shingle at least this frequent is dealt over several tasks.
 _HOT = 2000
 _SALTS = 32
+#: Size of the table that tells tasks which documents to compare.
+_FILTER_BITS = 1 << 23
 
 
 def _document_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -147,11 +149,39 @@ def _entry_batch(out: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         pa.array(position.astype(np.int32)), pa.array(salt.astype(np.int32))], names=["gram", "node", "size", "position", "salt"])
 
 
-def _sets(words: int):
+def _id_bits(ids: np.ndarray) -> np.ndarray:
+    return (flat.mix(ids.astype(np.int64).view(np.uint64)) & np.uint64(_FILTER_BITS - 1)).astype(np.int64)
+
+
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A table of fixed size that tells which documents cannot be among the given ids."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.zeros(_FILTER_BITS, bool)
+        for batch in batches:
+            marked[_id_bits(batch.column("doc_id").to_numpy())] = True
+        yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array(
+            [np.packbits(p).tobytes() for p in np.split(marked, _PARTS)], pa.binary())], names=["part", "bits"])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, bits in zip(batch.column("part").to_pylist(), batch.column("bits").to_pylist()):
+                parts[part] = parts.get(part, 0) | np.frombuffer(bits, np.uint8)
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array([p.tobytes() for p in parts.values()], pa.binary())], names=["part", "bits"])
+
+    schema = "part int, bits binary"
+    rows = ids.mapInArrow(mark, schema).repartition(_PARTS, "part").mapInArrow(join, schema).collect()
+    bits = b"".join(r["bits"] for r in sorted(rows, key=lambda r: r["part"]))
+    return np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool) if bits else np.zeros(_FILTER_BITS, bool)
+
+
+def _sets(words: int, wanted):
+    """Shingle sets of the documents that the filter lets through."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                sets = [s for _, s in _document_sets(batch.column("text").slice(first, 500), words) if len(s)]
+            texts = batch.column("text").filter(pa.array(wanted.value[_id_bits(batch.column("doc_id").to_numpy())]))
+            for first in range(0, len(texts), 500):
+                sets = [s for _, s in _document_sets(texts.slice(first, 500), words) if len(s)]
                 bounds = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 values = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
                 yield pa.RecordBatch.from_arrays([
@@ -159,20 +189,29 @@ def _sets(words: int):
     return run
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(spark: SparkSession, pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar; each is compared once.
 
-    Before whole sets are joined, the shingles of both sets are counted in hash
-    ranges: the smaller counts bound what the sets can share.
+    Before whole sets are made, the shingles of both sets are compared by hash
+    range: the smaller counts bound what the sets can share.
     """
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     ends = [nodes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("ranges").alias(f"r_{x}")) for x in "ab"]
     shared = F.aggregate(F.zip_with("r_a", "r_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
     enough = lambda both: (100 + percent) * both >= percent * (F.col("n_a") + F.col("n_b"))
     pairs = pairs.join(ends[0], "a").join(ends[1], "b").where(enough(shared.cast("long"))).select("a", "b", "n_a", "n_b")
+    pairs = materialise(spark, pairs, "shingle-pairs")
+
+    involved = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    first_ids = nodes.join(involved, "node", "left_semi").select(F.coalesce("first_id", F.lit(0)).alias("doc_id"))
+    wanted = spark.sparkContext.broadcast(_id_filter(first_ids))
+    sets = texts.select(F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), "text").mapInArrow(
+        _sets(words, wanted), "node long, shingles array<long>")
+    sets = materialise(spark, sets.join(involved, "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
     left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"s_{x}")) for x in "ab")
-    return (pairs.join(left, "a").join(right, "b")
-            .where(enough(F.size(F.array_intersect("s_a", "s_b")).cast("long"))).select("a", "b"))
+    links = (pairs.join(left, "a").join(right, "b")
+             .where(enough(F.size(F.array_intersect("s_a", "s_b")).cast("long"))).select("a", "b"))
+    return materialise(spark, links, "shingle-links")
 
 
 def near_duplicate_groups(spark: SparkSession, documents: DataFrame, words: int = WORDS,
@@ -195,11 +234,10 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, words: int
 
     table = spark.sparkContext.broadcast(_frequency_table(profile))
     entries = texts.mapInArrow(_prefixes(words, percent, table), "gram long, node long, size int, position int, salt int")
-    ordered = Window.partitionBy("gram", "salt").orderBy("position", "node")
-    entries = (entries.withColumn("hub", F.first("node").over(ordered))
-               .withColumn("hub_size", F.first("size").over(ordered)).withColumn("hub_position", F.first("position").over(ordered))
-               .withColumn("alone", F.lead("node").over(ordered).isNull() & F.lag("node").over(ordered).isNull())
-               .where("not alone or salt > 0").drop("alone"))
+    together = Window.partitionBy("gram", "salt")
+    entries = (entries.withColumn("again", F.coalesce(F.lag("node").over(together.orderBy("node")) == F.col("node"), F.lit(False)))
+               .withColumn("shared", F.min("node").over(together) < F.max("node").over(together))
+               .where("not again and (shared or salt > 0)").select("gram", "node", "size", "position"))
     entries = materialise(spark, entries, "shingle-entries")
 
     def may_link(size_a, position_a, size_b, position_b):
@@ -207,28 +245,20 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, words: int
         return ((100 + percent) * F.least(size_a - position_a, size_b - position_b) >= percent * (size_a + size_b))
 
     col = F.col
-    hubs = entries.where("node = hub").select("gram", "salt", "node", "size", "position")
-    top = hubs.groupBy("gram").agg(F.min(F.struct("position", "node", "size")).alias("top"), F.count("*").alias("n")).where("n > 1")
-    between = (hubs.join(top, "gram").where(may_link(col("size"), col("position"), col("top.size"), col("top.position")))
-               .select(col("node").alias("a"), col("top.node").alias("b")))
-    within = (entries.where(may_link(col("size"), col("position"), col("hub_size"), col("hub_position")))
-              .select(col("node").alias("a"), col("hub").alias("b")))
-
-    involved = nodes.join(entries.select("node").distinct(), "node", "left_semi").select(col("first_id").alias("doc_id")).distinct()
-    sets = texts.join(involved, "doc_id", "left_semi").mapInArrow(_sets(words), "node long, shingles array<long>")
-    sets = materialise(spark, sets.dropDuplicates(["node"]), "shingle-sets")
-
-    links = materialise(spark, _verified(within.union(between).where("a <> b"), nodes, sets, percent), "shingle-links")
-    groups = connected_components(spark, links)
+    hubs = entries.groupBy("gram").agg(F.min(F.struct("position", "node", "size")).alias("hub"))
+    pairs = (entries.join(hubs, "gram").where(may_link(col("size"), col("position"), col("hub.size"), col("hub.position")))
+             .select(col("node").alias("a"), col("hub.node").alias("b")))
+    links = _verified(spark, pairs, texts, nodes, words, percent)
+    groups = connected_components(spark, links, steps=2)
 
-    placed = (entries.select("gram", "node", "size", "position").distinct().join(groups, "node", "left")
+    placed = (entries.select("gram", "node", "size", "position").join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     placed = placed.join(mixed.select("gram"), "gram", "left_semi")
     a, b = placed.alias("a"), placed.alias("b")
     across = a.join(b, (col("a.gram") == col("b.gram")) & (col("a.component") < col("b.component")) & may_link(
         col("a.size"), col("a.position"), col("b.size"), col("b.position"))).select(col("a.node").alias("a"), col("b.node").alias("b"))
-    more = materialise(spark, _verified(across, nodes, sets, percent), "shingle-links")
+    more = _verified(spark, across, texts, nodes, words, percent)
     groups = connected_components(spark, groups.select(col("node").alias("a"), col("component").alias("b")).where("a <> b").union(more))
 
     named = nodes.select("node", "first_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
