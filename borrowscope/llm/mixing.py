@@ -105,6 +105,8 @@ def mix_sources(spark: SparkSession, documents: DataFrame, weights: tuple[float,
             .repartition("number", "run")
             .withColumn("point", F.explode(F.sequence(F.col("run") * _RUN, F.least((F.col("run") + 1) * _RUN, F.col("slots")) - 1)))
             .withColumn("position", F.conv(F.reverse(F.lpad(F.bin(F.col("first") + F.col("point")), bits, "0")), 2, 10).cast("long")))
+    # Written first: the planner can't foresee how many rows these few sources make, and would broadcast them.
+    slot = materialise(spark, slot, "mix-slots")
     wide = max(1, 2**bits // (int(total**0.5) + 1))
     slot = _running(slot, "number", F.expr(f"position div {wide}"), ["position"], F.lit(1))
     # The source's before-th block, and the words before it in the repeated order of documents.
