@@ -1,7 +1,7 @@
 """Remove long passages that earlier documents already hold.
 
-Texts are cut into chunks where a gear rolling hash of the last bytes says so,
-so an insertion moves only the cuts beside it. Chunks with equal digests point
+Texts are cut into chunks before words where a gear rolling hash of the last
+bytes is lower than at the words around, so an insertion moves only the cuts beside it. Chunks with equal digests point
 from a document to an earlier holder of the same words; runs of them are then
 extended word by word against that holder's text, so the length of a shared
 passage is exact and does not depend on where chunks begin.
@@ -21,8 +21,8 @@ from borrowscope.llm import flat
 from borrowscope.session import materialise
 
 MIN_WORDS = 50
-#: Mean and greatest chunk length in words, and bytes that the rolling hash looks back.
-CHUNK_WORDS = 6
+#: Least and greatest chunk length in words, and bytes that the rolling hash looks back.
+CHUNK_WORDS = 5
 MOST_CHUNK_WORDS = 24
 _WINDOW = 16
 #: Words on either side of a run of equal chunks that are compared one by one.
@@ -42,8 +42,12 @@ def _rolling(data: np.ndarray) -> np.ndarray:
 def cut_words(data: np.ndarray, bounds: np.ndarray, start: np.ndarray, upto: np.ndarray) -> np.ndarray:
     """Indices of the words that begin a chunk."""
     text_start = np.repeat(bounds[:-1], np.diff(upto))
-    looked = _rolling(data)[np.maximum(start - 1, 0)] >> np.uint32(16)
-    cut = (looked < (1 << 16) // CHUNK_WORDS) & (start - text_start >= _WINDOW)
+    level = _rolling(data)[np.maximum(start - 1, 0)].astype(np.int64)
+    level[start - text_start < _WINDOW] = 1 << 32
+    cut = level < 1 << 32
+    for near in range(1, CHUNK_WORDS):
+        cut[near:] &= level[near:] < level[:-near]
+        cut[:-near] &= level[:-near] < level[near:]
     cut[upto[:-1][np.diff(upto) > 0]] = True
     cuts = np.flatnonzero(cut)
     more = (np.diff(np.append(cuts, len(start))) - 1) // MOST_CHUNK_WORDS
@@ -51,7 +55,7 @@ def cut_words(data: np.ndarray, bounds: np.ndarray, start: np.ndarray, upto: np.
     return np.union1d(cuts, np.repeat(cuts, more) + after * MOST_CHUNK_WORDS)
 
 
-_CHUNKS = "digest long, doc_id long, word int, words int, source_id long, source_word int"
+_CHUNKS = "digest long, doc_id long, word int, words int, room int, source_id long, source_word int"
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,20 +71,23 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stop = np.append(cuts[1:], len(start))
             digest = flat.group_hashes(flat.span_hashes(data, start, end), cuts, stop).view(np.int64)
             row = np.searchsorted(upto, cuts, "right") - 1
-            parts.append((digest, ids[first + row], cuts - upto[row], stop - cuts))
+            words = stop - cuts
+            # Words of the chunks on either side: an equal passage that ends beside this chunk ends in them.
+            room = np.append(0, words[:-1]) << 8 | np.append(words[1:], 0)
+            parts.append((digest, ids[first + row], cuts - upto[row], words, room))
         if not parts:
             continue
-        digest, doc, word, words = (np.concatenate(x) for x in zip(*parts))
+        digest, doc, word, words, room = (np.concatenate(x) for x in zip(*parts))
         order = np.lexsort((word, doc, digest))
-        digest, doc, word, words = digest[order], doc[order], word[order], words[order]
+        digest, doc, word, words, room = digest[order], doc[order], word[order], words[order], room[order]
         new = np.append(True, digest[1:] != digest[:-1])
         lead = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
         # Chunks that have their answer are dealt out by place, not by digest.
         own = flat.mix((doc * 1_000_003 + word).view(np.uint64)).view(np.int64)
         yield pa.RecordBatch.from_arrays([
             pa.array(np.where(new, digest, own)), pa.array(doc), pa.array(word.astype(np.int32)), pa.array(words.astype(np.int32)),
-            pa.array(doc[lead], mask=new), pa.array(word[lead].astype(np.int32), mask=new)],
-            names=["digest", "doc_id", "word", "words", "source_id", "source_word"])
+            pa.array(room.astype(np.int32)), pa.array(doc[lead], mask=new), pa.array(word[lead].astype(np.int32), mask=new)],
+            names=["digest", "doc_id", "word", "words", "room", "source_id", "source_word"])
 
 
 def _margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +98,7 @@ def _margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = batch.column("asked").to_pylist()
         for first, data, bounds in flat.text_blocks(batch.column("text")):
             start, end, upto = flat.find_words(data, bounds)
-            hashes = flat.span_hashes(data, start, end).view(np.int64)
+            hashes = flat.span_hashes(data, start, end).astype(np.int32)
             for i in range(len(bounds) - 1):
                 own = hashes[upto[i]:upto[i + 1]]
                 for run in asked[first + i]:
@@ -100,7 +107,7 @@ def _margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                    own[max(0, a - _MARGIN):a], own[b:b + _MARGIN])):
                         column.append(value)
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(out, (
-            pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())))], names=names)
+            pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32())))], names=names)
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> int:
@@ -117,14 +124,14 @@ def _cleaner(min_words: int, names: list[str]):
             runs = batch.column("runs").to_pylist()
             for first, data, bounds in flat.text_blocks(batch.column("text")):
                 start, end, upto = flat.find_words(data, bounds)
-                hashes = flat.span_hashes(data, start, end).view(np.int64)
+                hashes = flat.span_hashes(data, start, end).astype(np.int32)
                 for i in range(len(bounds) - 1):
                     own, at = hashes[upto[i]:upto[i + 1]], start[upto[i]:upto[i + 1]]
                     drop, found = np.zeros(len(own), bool), set()
                     for r in runs[first + i] or ():
                         a, b = r["word"], r["word"] + r["words"]
-                        a -= _common(own[max(0, a - _MARGIN):a][::-1], np.array(r["before"], np.int64)[::-1])
-                        b += _common(own[b:b + _MARGIN], np.array(r["after"], np.int64))
+                        a -= _common(own[max(0, a - _MARGIN):a][::-1], np.array(r["before"], np.int32)[::-1])
+                        b += _common(own[b:b + _MARGIN], np.array(r["after"], np.int32))
                         if b - a >= min_words and b <= len(own):
                             drop[a:b] = True
                             found.add(r["source_id"])
@@ -170,8 +177,14 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_word
 
     in_text = Window.partitionBy("doc_id").orderBy("word", "source_id", "source_word")
     shift = F.struct("source_id", (F.col("source_word") - F.col("word")).alias("shift"))
-    follows = (F.lag(shift).over(in_text) == shift) & (F.lag(F.col("word") + F.col("words")).over(in_text) == F.col("word"))
-    runs = (matches.withColumn("new", F.when(follows, 0).otherwise(1)).withColumn("run", F.sum("new").over(in_text))
+    touches = F.coalesce(F.lag(F.col("word") + F.col("words")).over(in_text) == F.col("word"), F.lit(False))
+    follows = touches & (F.lag(shift).over(in_text) == shift)
+    matches = (matches.withColumn("stretch", F.sum(F.when(touches, 0).otherwise(1)).over(in_text))
+               .withColumn("run", F.sum(F.when(follows, 0).otherwise(1)).over(in_text)))
+    # A long enough passage lies in a stretch of known chunks and the chunks beside it.
+    stretch = Window.partitionBy("doc_id", "stretch")
+    longest = F.sum("words").over(stretch) + F.max(F.shiftright("room", 8)).over(stretch) + F.max(F.col("room").bitwiseAND(255)).over(stretch)
+    runs = (matches.withColumn("longest", longest).where(F.col("longest") >= min_words)
             .groupBy("doc_id", "run", "source_id").agg(F.min("word").alias("word"), F.min("source_word").alias("source_word"),
                                                        F.sum("words").cast("int").alias("words")))
     runs = materialise(spark, runs, "chunk-runs")
@@ -179,7 +192,7 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_word
     asked = (runs.select("source_id", "source_word", "words").distinct().groupBy("source_id")
              .agg(F.collect_list(F.struct("source_word", "words")).alias("asked")))
     margins = (texts.join(asked, texts.doc_id == asked.source_id).select("doc_id", "text", "asked")
-               .mapInArrow(_margins, "source_id long, source_word int, words int, before array<long>, after array<long>"))
+               .mapInArrow(_margins, "source_id long, source_word int, words int, before array<int>, after array<int>"))
     margins = materialise(spark, margins.dropDuplicates(["source_id", "source_word", "words"]), "chunk-margins")
     by_text = (runs.join(margins, ["source_id", "source_word", "words"])
                .where(F.col("words") + F.size("before") + F.size("after") >= min_words)
