@@ -74,22 +74,32 @@ def text_features(column: pa.Array) -> np.ndarray:
 
 
 def shallow_tree(gradient: np.ndarray, weight: np.ndarray, depth: int, least: float = 5.0) -> np.ndarray:
-    """Leaf values over a grid of bins (one axis for each feature), split where the loss falls most."""
+    """Leaf values over one feature's bins, split where the loss falls most."""
     leaf = np.full(gradient.shape, gradient.sum() / (weight.sum() + 1.0))
     if not depth:
         return leaf
-    best, split = gradient.sum()**2 / (weight.sum() + 1.0) + 1e-9, None
-    for axis in range(gradient.ndim):
-        others = tuple(a for a in range(gradient.ndim) if a != axis)
-        g, w = np.cumsum(gradient.sum(others)), np.cumsum(weight.sum(others))
-        gain = g[:-1]**2 / (w[:-1] + 1.0) + (g[-1] - g[:-1])**2 / (w[-1] - w[:-1] + 1.0)
-        gain[(w[:-1] < least) | (w[-1] - w[:-1] < least)] = -1
-        if len(gain) and gain.max() > best:
-            best, split = gain.max(), (axis, int(gain.argmax()) + 1)
-    if split is None:
+    g, w = np.cumsum(gradient), np.cumsum(weight)
+    gain = g[:-1]**2 / (w[:-1] + 1.0) + (g[-1] - g[:-1])**2 / (w[-1] - w[:-1] + 1.0)
+    gain[(w[:-1] < least) | (w[-1] - w[:-1] < least)] = 0
+    if not len(gain) or gain.max() <= g[-1]**2 / (w[-1] + 1.0) + 1e-9:
         return leaf
-    halves = np.split(np.arange(gradient.shape[split[0]]), [split[1]])
-    return np.concatenate([shallow_tree(gradient.take(h, split[0]), weight.take(h, split[0]), depth - 1, least) for h in halves], split[0])
+    cut = int(gain.argmax()) + 1
+    return np.concatenate([shallow_tree(gradient[part], weight[part], depth - 1, least) for part in (np.s_[:cut], np.s_[cut:])])
+
+
+def quadrant_tree(gradient: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Leaf values over the bins of two features: one cut through each, where the four leaves lower the loss most.
+
+    Both cuts are chosen together, as an interaction may show in neither alone.
+    """
+    sums = [np.cumsum(np.cumsum(x, 0), 1) for x in (gradient, weight)]
+    corners = [(s, s[:, -1:] - s, s[-1:] - s, s[-1, -1] - s[:, -1:] - s[-1:] + s) for s in sums]
+    gain = sum(g**2 / (np.maximum(w, 0) + 1.0) for g, w in zip(*corners))
+    i, j = np.unravel_index(gain.argmax(), gain.shape)
+    leaf = np.empty(gradient.shape)
+    for part, g, w in zip((np.s_[:i + 1, :j + 1], np.s_[:i + 1, j + 1:], np.s_[i + 1:, :j + 1], np.s_[i + 1:, j + 1:]), *corners):
+        leaf[part] = g[i, j] / (max(w[i, j], 0) + 1.0)
+    return leaf
 
 
 @dataclass
@@ -134,7 +144,8 @@ def fit_additive(features: np.ndarray, labels: np.ndarray, bins: int = 48, cycle
         p = 1 / (1 + np.exp(-total))
         size = int(np.prod(shape))
         gradient = np.bincount(cells, labels - p, size).reshape(shape)
-        step = rate * shallow_tree(gradient, np.bincount(cells, p * (1 - p), size).reshape(shape), depth)
+        weight = np.bincount(cells, p * (1 - p), size).reshape(shape)
+        step = rate * (quadrant_tree(gradient, weight) if len(shape) == 2 else shallow_tree(gradient, weight, depth))
         table += step
         total[:] += step.ravel()[cells]
 
@@ -148,7 +159,7 @@ def fit_additive(features: np.ndarray, labels: np.ndarray, bins: int = 48, cycle
         shape = (len(edges[i]) + 1, len(edges[j]) + 1)
         cells = at[i] * shape[1] + at[j]
         g, w = (np.bincount(cells, v, shape[0] * shape[1]).reshape(shape) for v in (labels - p, p * (1 - p)))
-        tree = shallow_tree(g, w, 2)
+        tree = quadrant_tree(g, w)
         grids[i, j] = float((tree * g - tree**2 * w / 2).sum())
     for i, j in sorted(grids, key=grids.get, reverse=True)[:n_pairs]:
         model.pairs.append((i, j))

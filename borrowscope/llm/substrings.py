@@ -159,7 +159,8 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_word
 
     A passage of at least ``min_words`` equal words goes where it occurs again,
     in order of doc_id and place; the first holder keeps it. Its words are taken
-    out with the white space after them. Adds ``removed_words`` and
+    out with the white space after them. Where parts of a passage have different
+    first holders, or a text repeats a few words over and over, some of it can stay. Adds ``removed_words`` and
     ``source_ids``, the holders that the removed passages were found in. All
     other columns stay; input columns named ``removed_words``, ``source_ids``
     or ``runs`` are replaced. Rows that share a doc_id are not compared with each
@@ -181,10 +182,11 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_word
     follows = touches & (F.lag(shift).over(in_text) == shift)
     matches = (matches.withColumn("stretch", F.sum(F.when(touches, 0).otherwise(1)).over(in_text))
                .withColumn("run", F.sum(F.when(follows, 0).otherwise(1)).over(in_text)))
-    # A long enough passage lies in a stretch of known chunks and the chunks beside it.
+    # A long enough passage lies in a stretch of known chunks, the chunks beside it, and a few
+    # words more, as the words around a passage can move the cuts at its ends.
     stretch = Window.partitionBy("doc_id", "stretch")
     longest = F.sum("words").over(stretch) + F.max(F.shiftright("room", 8)).over(stretch) + F.max(F.col("room").bitwiseAND(255)).over(stretch)
-    runs = (matches.withColumn("longest", longest).where(F.col("longest") >= min_words)
+    runs = (matches.withColumn("longest", longest).where(F.col("longest") + 4 * CHUNK_WORDS >= min_words)
             .groupBy("doc_id", "run", "source_id").agg(F.min("word").alias("word"), F.min("source_word").alias("source_word"),
                                                        F.sum("words").cast("int").alias("words")))
     runs = materialise(spark, runs, "chunk-runs")
