@@ -70,11 +70,11 @@ def classification_report(spark, base_dir, threshold: float = 0.5) -> DataFrame:
 
 def pooled_oof_metrics(spark, base_dir, documents_path: str | None = None) -> DataFrame:
     """Pooled metric row per model and configuration; also stores metrics documents."""
+    from borrowscope.session import scratch_path
     from borrowscope.sources.documents import write_metrics_documents
     preds = _preds(spark, base_dir)
     pooled = E.pooled_oof_metrics(preds)
-    if documents_path is not None:
-        write_metrics_documents(pooled, E.fold_summary(preds), documents_path)
+    write_metrics_documents(pooled, E.fold_summary(preds), documents_path or scratch_path(spark, "metrics-documents"))
     return pooled
 
 

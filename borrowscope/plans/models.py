@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from borrowscope.operators import datasets as D
 from borrowscope.operators import evaluation as E
+from borrowscope.operators import logistic as L
 from borrowscope.operators import models as M
+from borrowscope.operators.neighbours import smote_for_fold
 from borrowscope.plans import datasets as Pd
-from borrowscope.session import materialise
+from borrowscope.session import materialise, scratch_path
 
 
 def _matrix_and_folds(spark, base_dir):
@@ -18,11 +20,17 @@ def _matrix_and_folds(spark, base_dir):
     return matrix, materialise(spark, folds, "folds")
 
 
-def logistic_regression_oof(spark, base_dir) -> DataFrame:
-    """Out-of-fold probabilities of the class-balanced L2 logistic regression (C = 1)."""
+def logistic_regression_oof(spark, base_dir, output_path: str | None = None) -> DataFrame:
+    """Out-of-fold probabilities of the class-balanced L2 logistic regression (C = 1).
+
+    Writes ``scores`` and per-fold ``coefficients`` under the output folder and returns the scores.
+    """
     matrix, folds = _matrix_and_folds(spark, base_dir)
-    preds, _ = M.out_of_fold(matrix, folds, M.ALL_COLUMNS, M.Learner("logreg"))
-    return preds.select("borrower_id", "fold", "label", "probability")
+    preds, fitted = M.out_of_fold(matrix, folds, M.ALL_COLUMNS, M.Learner("logreg"))
+    out = output_path or scratch_path(spark, "logistic-regression")
+    M.coefficient_table(spark, fitted, M.ALL_COLUMNS).write.mode("overwrite").parquet(f"{out}/coefficients")
+    preds.select("borrower_id", "fold", "label", "probability").write.mode("overwrite").parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
 
 
 def logistic_coefficients(spark, base_dir) -> DataFrame:
@@ -36,31 +44,24 @@ def _pooled(preds: DataFrame, model: str, config: str) -> DataFrame:
     return preds.withColumn("model", F.lit(model)).withColumn("config", F.lit(config))
 
 
-def logistic_grid_search(spark, base_dir, parallel: int = 4) -> DataFrame:
-    """The 24 regularisation settings ranked by mean fold average precision."""
-    from concurrent.futures import ThreadPoolExecutor
-    matrix, folds = _matrix_and_folds(spark, base_dir)
+def _training_rows(matrix: DataFrame, folds: DataFrame) -> DataFrame:
+    return matrix.join(folds.select("borrower_id", "fold"), "borrower_id").select(
+        "borrower_id", F.col("label").cast("int").alias("label"), F.col("fold").cast("int").alias("fold"), F.lit("").alias("sample"), *M.ALL_COLUMNS)
 
-    def run(setting):
-        name, c, r = setting
-        learner = M.Learner("logreg", reg_c=c, l1_ratio=r, params={"maxIter": 100, "tol": 1e-6})
-        preds, _ = M.out_of_fold(matrix, folds, M.ALL_COLUMNS, learner)
-        preds = materialise(spark, preds, "grid-scores")
-        per_fold = E.fold_summary(_pooled(preds, "logreg", name)).groupBy("config").agg(
-            F.avg("average_precision").alias("mean_average_precision"),
-            F.stddev_samp("average_precision").alias("std_average_precision"))
-        return per_fold.select(F.col("config").alias("setting"), F.lit(c).alias("C"), F.lit(r).alias("l1_ratio"),
-                               "mean_average_precision", "std_average_precision")
-
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        parts = list(pool.map(run, M.LOGISTIC_GRID))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    from pyspark.sql import Window
+
+def logistic_grid_search(spark, base_dir, k: int = 5) -> DataFrame:
+    """The 24 regularisation settings ranked by mean fold average precision; all models are fitted together."""
+    rows = materialise(spark, _training_rows(*_matrix_and_folds(spark, base_dir)), "grid-rows")
+    settings = [L.Setting(name, c, ratio) for name, c, ratio in M.LOGISTIC_GRID]
+    scales = L.fold_scales(rows, M.ALL_COLUMNS, k)
+    beta = L.fit_folds(rows, M.ALL_COLUMNS, settings, k, *scales)
+    scores = materialise(spark, L.held_out_scores(rows, M.ALL_COLUMNS, settings, beta, *scales), "grid-scores")
+    per_setting = E.fold_summary(scores.withColumn("model", F.lit("logreg"))).groupBy("config").agg(
+        F.avg("average_precision").alias("mean_average_precision"), F.stddev_samp("average_precision").alias("std_average_precision"))
+    grid = spark.createDataFrame([(s.name, s.c, s.l1_ratio) for s in settings], "setting string, C double, l1_ratio double")
     # One row per grid setting: a fixed, small table ranked globally.
-    return rows.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.col("mean_average_precision").desc_nulls_last(), "setting")))
+    best = Window.orderBy(F.col("mean_average_precision").desc_nulls_last(), "setting")
+    return (grid.join(per_setting, grid.setting == per_setting.config).drop("config").withColumn("rank", F.row_number().over(best)))
 
 
 def boosted_trees_oof(spark, base_dir) -> DataFrame:
@@ -129,24 +130,32 @@ def stream_ablation(spark, base_dir) -> DataFrame:
     return E.pooled_oof_metrics(out).withColumnRenamed("config", "streams")
 
 
-def imbalance_sweep(spark, base_dir) -> DataFrame:
-    """Pooled metrics of logistic regression and random forest under each imbalance treatment."""
-    from borrowscope.operators.neighbours import smote_for_fold
-    matrix, folds = _matrix_and_folds(spark, base_dir)
-    configs = [("baseline", dict(weighting="none")), ("class_weight", dict(weighting="balanced")),
-               ("weight_s0.5", dict(weighting="strength", strength=0.5)),
-               ("weight_s1.5", dict(weighting="strength", strength=1.5)),
-               ("smote_0.5", dict(weighting="none"))]
-    out = None
-    for kind in ("logreg", "rf"):
-        params = {"numTrees": 100} if kind == "rf" else None
-        for name, cfg in configs:
-            over = (lambda train, fold: smote_for_fold(train, M.ALL_COLUMNS, 0.5, seed=fold)) if name.startswith("smote") else None
-            preds, _ = M.out_of_fold(matrix, folds, M.ALL_COLUMNS, M.Learner(kind, kind=kind, params=params, **cfg),
-                                     oversample=over)
-            part = _pooled(preds, kind, name)
-            out = part if out is None else out.unionByName(part)
-    return E.pooled_oof_metrics(out)
+# Class weights from none (0) to balanced (1), and synthetic positives up to a share of the negatives.
+IMBALANCE_TREATMENTS = [("no_weight", 0.0, None), ("balanced", 1.0, None), ("weight_0.5", 0.5, None),
+                        ("smote_0.3", 0.0, 0.3), ("smote_0.5", 0.0, 0.5), ("smote_0.3_weight_0.5", 0.5, 0.3)]
+
+
+def imbalance_sweep(spark, base_dir, k: int = 5) -> DataFrame:
+    """Pooled out-of-fold metrics of logistic regression under each imbalance treatment.
+
+    Synthetic positives are made from each fold's training rows, with
+    neighbours found on standardised features.
+    """
+    rows = materialise(spark, _training_rows(*_matrix_and_folds(spark, base_dir)), "sweep-rows")
+    means, deviations = L.fold_scales(rows, M.ALL_COLUMNS, k)
+    parts = rows
+    for fold in range(k):
+        scaled = [((F.col(c) - float(m)) / float(d)).alias(c) for c, m, d in zip(M.ALL_COLUMNS, means[fold], deviations[fold])]
+        train = materialise(spark, rows.where(F.col("fold") != fold).select("borrower_id", "label", *scaled), "sweep-train")
+        for ratio in sorted({r for _, _, r in IMBALANCE_TREATMENTS if r}):
+            made = smote_for_fold(train, M.ALL_COLUMNS, ratio, seed=fold).where("borrower_id like 'synthetic-%'")
+            back = [(F.col(c) * float(d) + float(m)).alias(c) for c, m, d in zip(M.ALL_COLUMNS, means[fold], deviations[fold])]
+            parts = parts.unionByName(made.select("borrower_id", "label", F.lit(fold).alias("fold"), F.lit(f"smote_{ratio}").alias("sample"), *back))
+    parts = materialise(spark, parts, "sweep-samples")
+    settings = [L.Setting(name, strength=strength, sample=f"smote_{ratio}" if ratio else "none") for name, strength, ratio in IMBALANCE_TREATMENTS]
+    beta = L.fit_folds(parts, M.ALL_COLUMNS, settings, k, means, deviations)
+    scores = materialise(spark, L.held_out_scores(rows, M.ALL_COLUMNS, settings, beta, means, deviations), "sweep-scores")
+    return E.pooled_oof_metrics(scores.withColumn("model", F.lit("logreg")))
 
 
 def baseline_bakeoff(spark, base_dir) -> DataFrame:
@@ -164,7 +173,6 @@ def baseline_bakeoff(spark, base_dir) -> DataFrame:
         out = part if out is None else out.unionByName(part)
     summary = E.ranking_summary(out).select("model", "n", "pos", "roc_auc", "average_precision")
     at_half = E.threshold_metrics(out, 0.5).select("model", "accuracy", "precision", "recall", "f1")
-    from pyspark.sql import Window
     # Two rows, one per baseline model.
     ranked = summary.join(at_half, "model").withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("roc_auc").desc(), "model")))
@@ -214,7 +222,6 @@ def approx_minority_neighbours(spark, base_dir) -> DataFrame:
 
 def smote_oversample(spark, base_dir, ratio: float = 0.5, fold: int = 0) -> DataFrame:
     """Synthetic positives for training fold ``fold`` (rows of other folds only), up to ratio x negatives."""
-    from borrowscope.operators.neighbours import smote_for_fold
     matrix, folds = _matrix_and_folds(spark, base_dir)
     train = matrix.join(folds.where(F.col("fold") != fold).select("borrower_id"), "borrower_id")
     out = smote_for_fold(train.select("borrower_id", "label", *M.ALL_COLUMNS), M.ALL_COLUMNS, ratio, seed=fold)

@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borrowscope.operators import transactions as T
+from borrowscope.session import path_exists
 
 STATE_SCHEMA = "version int, cutoff timestamp"
 
 
 def _state(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(STATE_SCHEMA).parquet(f"{store}/_state")
-    except Exception:
+    """The store's versions, or None for a new store; any failed read raises."""
+    if not path_exists(spark, f"{store}/_state"):
         return None
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{store}/_state")
 
 
 def latest_version(spark: SparkSession, store: str):
