@@ -46,34 +46,31 @@ def fold_scales(rows: DataFrame, features: list[str], k: int) -> tuple[np.ndarra
     return np.array(means), np.array(deviations)
 
 
-def _soft(x: float, by: float) -> float:
-    return np.sign(x) * max(abs(x) - by, 0.0)
+def _step(beta: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, setting: Setting, rounds: int = 1000) -> np.ndarray:
+    """The minimiser of the local quadratic plus penalty; the last weight is the free intercept.
 
-
-def _step(beta: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, setting: Setting) -> np.ndarray:
-    """The minimiser of the local quadratic plus penalty, by coordinate descent; the last weight is the free intercept."""
+    With an L1 part, smooth and absolute terms are minimised in turn and held together by multipliers.
+    """
     l1, l2 = setting.l1_ratio / setting.c, (1 - setting.l1_ratio) / setting.c
-    penalty = np.append(np.full(len(beta) - 1, l2), 0.0)
+    free = np.append(np.ones(len(beta) - 1), 0.0)
+    smooth, toward = curvature + np.diag(free * l2 + 1e-9), curvature @ beta - gradient
     if not l1:
-        return np.linalg.lstsq(curvature + np.diag(penalty + 1e-9), curvature @ beta - gradient, rcond=None)[0]
-    new, slope = beta.copy(), gradient.copy()  # slope: the quadratic's gradient at ``new``
-    for _ in range(2000):
-        largest = 0.0
-        for j in range(len(beta)):
-            h = curvature[j, j] + 1e-9
-            free = j == len(beta) - 1
-            value = (h * new[j] - slope[j]) / h if free else _soft(h * new[j] - slope[j], l1) / (h + l2)
-            if change := value - new[j]:
-                slope += curvature[:, j] * change
-                new[j] = value
-                largest = max(largest, abs(change))
-        if largest < 1e-9:
+        return np.linalg.solve(smooth, toward)
+    hold = np.trace(curvature) / len(beta) + 1e-9
+    inverse = np.linalg.inv(smooth + hold * np.eye(len(beta)))
+    new, gap = beta.copy(), np.zeros(len(beta))
+    for _ in range(rounds):
+        point = inverse @ (toward + hold * (new - gap))
+        last, moved = new, point + gap
+        new = np.sign(moved) * np.maximum(np.abs(moved) - free * l1 / hold, 0)
+        gap = moved - new
+        if max(np.abs(new - last).max(), np.abs(new - point).max()) < 1e-8:
             break
     return new
 
 
 def fit_folds(rows: DataFrame, features: list[str], settings: list[Setting], k: int, means: np.ndarray, deviations: np.ndarray,
-              passes: int = 60, tolerance: float = 1e-9) -> np.ndarray:
+              passes: int = 30, tolerance: float = 1e-7) -> np.ndarray:
     """Weights (fold, setting, feature + intercept) on standardised features.
 
     ``rows`` has label, fold, the features, and ``sample``: rows with "" train every
@@ -126,7 +123,7 @@ def fit_folds(rows: DataFrame, features: list[str], settings: list[Setting], k:
         sums = totals(trial)
         for f, s in zip(*np.nonzero(active)):
             now = sums[f, s, 0] + penalty(s, trial[f, s])
-            if now > best[f, s] + 1e-12 * abs(now):
+            if now > best[f, s] + tolerance * abs(now):
                 trial[f, s] = (trial[f, s] + beta[f, s]) / 2  # too far: half the way
                 active[f, s] = np.abs(trial[f, s] - beta[f, s]).max() > 1e-9
                 continue
