@@ -4,8 +4,9 @@ Ordered statistics over a whole column (quantiles, ranks, cumulative counts)
 would need one task per group if written as a plain window. Here the distinct
 values of each group are cut into value buckets at approximate quantile
 boundaries; each bucket is ordered on its own task, and bucket totals - a
-table of at most ``buckets`` rows per group - give the offsets. The results
-are exact: the approximate boundaries only decide which task a value lands on.
+table of at most ``buckets`` rows per group - give the offsets. By default there
+are as many buckets as shuffle partitions. The results are exact: the approximate
+boundaries only decide which task a value lands on.
 """
 
 from __future__ import annotations
@@ -13,11 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-
 
 def running_counts(levels: DataFrame, keys: list[str], value: str, weight: str | None,
-                   descending: bool = False, buckets: int = DEFAULT_BUCKETS,
+                   descending: bool = False, buckets: int | None = None,
                    tiebreak: tuple[str, ...] = (), extra: tuple[str, ...] = ()) -> DataFrame:
     """Add ``before`` and ``through``: total weight of rows ordered strictly before
     each row, and including it, within its key group.
@@ -27,6 +26,7 @@ def running_counts(levels: DataFrame, keys: list[str], value: str, weight: str |
     Each column in ``extra`` gets its own running total ``through_<name>``.
     """
     keys = list(keys)
+    buckets = buckets or max(2, int(levels.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     w = F.col(weight) if weight else F.lit(1)
     x = levels.withColumn("_w", w).withColumn(
         "_ov", (-F.col(value) if descending else F.col(value)).cast("double"))
@@ -56,7 +56,7 @@ def value_levels(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     Returns keys, n and one column per entry of ``probs``. Equals Spark's
@@ -87,7 +87,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
     return grouped.select(*out)
 
 
-def average_ranks(df: DataFrame, keys: list[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def average_ranks(df: DataFrame, keys: list[str], value: str, buckets: int | None = None) -> DataFrame:
     """Per group and distinct value: its 1-based rank, ties averaged."""
     rc = running_counts(value_levels(df, keys, value), keys, value, "w", buckets=buckets)
     return rc.select(*keys, value, (F.col("before") + (F.col("w") + 1) / 2.0).alias("rank"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from borrowscope.functions.prefix import unpivot, value_levels
+from borrowscope.functions.prefix import exact_quantiles, unpivot, value_levels
 
 DEFAULT_RULES = {"loan_amount": {"min": 0}, "age": {"min": 18, "max": 100}}
 
@@ -54,7 +54,8 @@ def apply_value_rules(df: DataFrame, rules: dict[str, dict[str, float]] = DEFAUL
 
 def impute(df: DataFrame, numeric: list[str], text: list[str], keep: list[str]) -> DataFrame:
     """Median for numbers (0 if all NULL), most frequent value for text ('Unknown' if all NULL)."""
-    medians = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in numeric])
+    medians = (exact_quantiles(unpivot(df, [], numeric), ["column_name"], "value", {"median": 0.5})
+               .groupBy().pivot("column_name", numeric).agg(F.first("median")))
     modes = (value_levels(unpivot(df, [], text, cast="string"), ["column_name"], "value")
              .groupBy("column_name").agg(F.min_by("value", F.struct(-F.col("w"), F.col("value"))).alias("mode")))
     mode_row = modes.groupBy().pivot("column_name", text).agg(F.first("mode"))
@@ -68,9 +69,9 @@ def impute(df: DataFrame, numeric: list[str], text: list[str], keep: list[str])
 
 def iqr_fences(df: DataFrame, numeric: list[str]) -> DataFrame:
     """Per column: q1, q3 (exact) and the 1.5-IQR fences; zero spread flags nothing."""
-    q = df.agg(*[F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias(c) for c in numeric])
-    rows = q.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c)[0].alias("q1"),
-                                                 F.col(c)[1].alias("q3")) for c in numeric])).alias("s")).select("s.*")
+    quartiles = exact_quantiles(unpivot(df, [], numeric), ["column_name"], "value", {"q1": 0.25, "q3": 0.75})
+    names = df.sparkSession.createDataFrame([(c,) for c in numeric], "column_name string")
+    rows = names.join(quartiles, "column_name", "left")
     iqr = F.col("q3") - F.col("q1")
     return rows.select("column_name", "q1", "q3",
                        F.when(iqr == 0, F.col("q1")).otherwise(F.col("q1") - 1.5 * iqr).alias("lower_bound"),

@@ -249,11 +249,14 @@ def engineer_features(tx: DataFrame, analysis_date=None, materialise_with=None)
     Prepared rows feed two aggregations only: the borrower-month aggregate
     (which also carries the monthly default rate for the label) and the
     dormancy gaps. Everything after that works on the borrower-month table,
-    far smaller than the log; ``materialise_with`` (a callable writing a
-    DataFrame to shared storage and reading it back) cuts the lineage before
+    far smaller than the log. ``materialise_with`` (a callable writing a
+    DataFrame to shared storage and reading it back) keeps the prepared rows, so
+    that the log is read and deduplicated once, and the borrower-months before
     the two-pass global normalisation.
     """
-    prepared = prepare_transactions(tx)
+    prepared = prepare_transactions(tx).drop("transaction_type")
+    if materialise_with is not None:
+        prepared = materialise_with(prepared)
     monthly = monthly_financials(prepared, (F.avg("default_label").alias("default_rate"),), ("default_rate",))
     labels = labels_from_monthly(monthly)
     ratios = behaviour_ratios(monthly.drop("default_rate"))

@@ -34,17 +34,19 @@ def assess_requests(spark, base_dir, requests: DataFrame, fitted, log_path: str
     eligible = checks.where("eligible")
     up_rows = T.prepare_transactions(A.upload_transactions(parsed, eligible), dedupe=False)
     up_monthly = T.monthly_financials(up_rows)
-    log_monthly = T.monthly_financials(T.prepare_transactions(read_table(spark, base_dir, "mobile_tx")))
     from_log = requests.where(F.col("upload_id").isNull())
+    log = read_table(spark, base_dir, "mobile_tx").join(from_log.select("borrower_id").distinct(), "borrower_id", "left_semi")
+    log_monthly = T.monthly_financials(T.prepare_transactions(log))
     log_keyed = log_monthly.join(from_log.select("borrower_id", "request_id"), "borrower_id") \
         .withColumn("borrower_id", F.col("request_id").cast("string")).drop("request_id")
-    monthly = up_monthly.unionByName(log_keyed)
+    monthly = materialise(spark, up_monthly.unionByName(log_keyed), "request-months")
     keyed = (uploads.select("request_id", "borrower_id", "loan_amount", "eligible", "reject_reason",
                             F.lit("upload").alias("source"))
              .unionByName(from_log.select("request_id", "borrower_id", "loan_amount", F.lit(True).alias("eligible"),
                                           F.lit(None).cast("string").alias("reject_reason"), F.lit("log").alias("source")))
              .withColumn("key", F.col("request_id").cast("string")))
-    feats = A.request_features(monthly, keyed, D.recent_sequences, D.flatten_sequences, D.STATIC_FEATURES)
+    feats = materialise(spark, A.request_features(monthly, keyed, D.recent_sequences, D.flatten_sequences,
+                                                  D.STATIC_FEATURES), "request-features")
     scores = A.ensemble_probability(feats, fitted, M.ALL_COLUMNS, M.score)
     inflow = monthly.groupBy("borrower_id").agg(F.avg("monthly_inflow").alias("inflow"))
     decisions = A.decide(keyed, scores, inflow, threshold)

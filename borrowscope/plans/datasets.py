@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from borrowscope.operators import datasets as D
 from borrowscope.operators import transactions as T
 from borrowscope.plans.features import MONTHLY_SELECT, PREPARED_SQL
+from borrowscope.session import materialise
 from borrowscope.sources.tables import read_table
 
 BORROWER_NUMERIC = ["age", "household_size", "monthly_income", "loan_amount", "loan_term_months",
@@ -92,9 +93,12 @@ def explanation_sample(spark, base_dir, n_neg: int = 200, seed: int = 42) -> Dat
 
 def training_matrix(spark, base_dir) -> DataFrame:
     """Static vector and flattened 12-step sequence per labelled borrower."""
-    monthly, labels, _ = _monthly_and_labels(spark, base_dir)
-    seq = D.temporal_sequences(monthly, labels)
-    return D.training_matrix(static_features(spark, base_dir), seq, labels)
+    rows = T.prepare_transactions(read_table(spark, base_dir, "mobile_tx"), extra_columns=("network", "channel"))
+    prepared = materialise(spark, rows.drop("transaction_type"), "prepared-rows")
+    monthly = materialise(spark, T.monthly_financials(prepared), "borrower-months")
+    labels = T.default_labels(prepared)
+    static = T.static_borrower_features(prepared, monthly, read_table(spark, base_dir, "borrowers"))
+    return D.training_matrix(static, D.temporal_sequences(monthly, labels), labels)
 
 
 def feature_manifest(spark, base_dir, output_path: str | None = None) -> DataFrame:
