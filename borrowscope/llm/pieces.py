@@ -120,32 +120,21 @@ class Encoder:
     def _bytes_of(self, character: str) -> list[int]:
         return [self.v.byte_ids[b] for b in character.encode()] if self.v.byte_ids else [self.v.unknown]
 
-    def _merging_path(self, text: str) -> list[tuple[int, int]]:
-        """For each end of a start of the text, the piece before it on the admissible path and its length."""
-        path = [(_START, 0)]
-        waiting, position = [], 0
-        for end, match in self.automaton.iter(text):
-            if end != position:
-                path += self._admissible(path, waiting, end - position)
-                waiting, position = [], end
-            waiting.append(match)
-        return path + self._admissible(path, waiting, len(text) - position)
-
-    def _admissible(self, path: list[tuple[int, int]], matches: list[tuple[int, int]], ahead: int) -> list[tuple[int, int]]:
-        """The next end's piece, and characters without a piece at the ends until the next match."""
-        fits, end, found = self.neighbours.get, len(path), (_CHARACTER, 1)
-        for length, piece in matches:
-            left = path[end - length][0]
-            if (fit := fits((left, piece))) is None:
-                fit = self._fits(left, piece)
-            if fit:
-                found = (piece, length)
-                break
-        return [found] + [(_CHARACTER, 1)] * (ahead - 1)
+    def _merging_path(self, text: str) -> list[int]:
+        """For each end of a start of the text, the piece before it on the admissible path."""
+        path, fits = [_START] + [_CHARACTER] * len(text), self.neighbours.get
+        for last, (length, piece) in self.automaton.iter(text):
+            if path[last + 1] == _CHARACTER:
+                left = path[last + 1 - length]
+                if (fit := fits((left, piece))) is None:
+                    fit = self._fits(left, piece)
+                if fit:
+                    path[last + 1] = piece
+        return path
 
-    def _scored_path(self, text: str) -> list[tuple[int, int]]:
+    def _scored_path(self, text: str) -> list[int]:
         """The same for the path with the highest sum of scores."""
-        path, best = [(_START, 0)] + [(_CHARACTER, 1)] * len(text), [0.0] + [-math.inf] * len(text)
+        path, best = [_START] + [_CHARACTER] * len(text), [0.0] + [-math.inf] * len(text)
         matches = self.automaton.iter(text)
         coming = next(matches, None)
         for end in range(1, len(text) + 1):
@@ -153,7 +142,7 @@ class Encoder:
             while coming and coming[0] == end - 1:
                 length, piece = coming[1]
                 if (score := best[end - length] + self.v.scores[piece]) > best[end]:
-                    best[end], path[end] = score, (piece, length)
+                    best[end], path[end] = score, piece
                 coming = next(matches, None)
         return path
 
@@ -162,10 +151,15 @@ class Encoder:
         path = self._merging_path(text) if self.v.merges else self._scored_path(text)
         ids, end = [], len(text)
         while end:
-            piece, length = path[end]
-            ids += [piece] if piece >= 0 else reversed(self._bytes_of(text[end - 1]))
-            end -= length
-        return array("i", reversed(ids)).tobytes()
+            piece = path[end]
+            if piece >= 0:
+                ids.append(piece)
+                end -= len(self.v.pieces[piece])
+            else:
+                ids += reversed(self._bytes_of(text[end - 1]))
+                end -= 1
+        ids.reverse()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text."""
