@@ -85,13 +85,13 @@ class Encoder:
         self.ids = {p: i for i, p in enumerate(vocabulary.pieces) if i not in vocabulary.special}
         self.automaton = ahocorasick.Automaton()
         for piece, i in self.ids.items():
-            self.automaton.add_word(piece, (len(piece), i))
+            # With each piece goes what is known of its left neighbours: whether merging would leave both.
+            self.automaton.add_word(piece, (len(piece), i, {}))
         self.automaton.make_automaton()
         # Texts fall apart before a space that follows another character, if no piece holds both.
         apart = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.segments = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s:.+)").findall
         self.known = _Known(self._segment)
-        self.neighbours: dict[tuple[int, int], bool] = {}
         self.worst = min((vocabulary.scores[i] for i in self.ids.values()), default=0.0) - 10.0
         self.bytes = [p.replace(SPACE, " ").encode() for p in vocabulary.pieces]
         for b, i in enumerate(vocabulary.byte_ids):
@@ -111,38 +111,35 @@ class Encoder:
 
     def _fits(self, left: int, right: int) -> bool:
         """Whether merging would leave these two pieces side by side; nothing merges with the start or a lone character."""
-        fits = self.neighbours.get((left, right))
-        if fits is None:
-            pieces = [self.v.pieces[i] for i in (left, right) if i >= 0]
-            fits = self.neighbours[left, right] = self._merged("".join(pieces)) == pieces
-        return fits
+        pieces = [self.v.pieces[i] for i in (left, right) if i >= 0]
+        return self._merged("".join(pieces)) == pieces
 
     def _bytes_of(self, character: str) -> list[int]:
         return [self.v.byte_ids[b] for b in character.encode()] if self.v.byte_ids else [self.v.unknown]
 
     def _merging_path(self, text: str) -> list[int]:
-        """For each end of a start of the text, the piece before it on the admissible path."""
-        path, fits = [_START] + [_CHARACTER] * len(text), self.neighbours.get
-        for last, (length, piece) in self.automaton.iter(text):
-            if path[last + 1] == _CHARACTER:
-                left = path[last + 1 - length]
-                if (fit := fits((left, piece))) is None:
-                    fit = self._fits(left, piece)
-                if fit:
-                    path[last + 1] = piece
+        """For each character, the piece that ends there on the admissible path."""
+        path = [_CHARACTER] * len(text) + [_START]  # by last character; the start is at -1
+        for last, (length, piece, known) in self.automaton.iter(text):
+            if path[last] == _CHARACTER:
+                left = path[last - length]
+                if (fits := known.get(left)) is None:
+                    fits = known[left] = self._fits(left, piece)
+                if fits:
+                    path[last] = piece
         return path
 
     def _scored_path(self, text: str) -> list[int]:
         """The same for the path with the highest sum of scores."""
-        path, best = [_START] + [_CHARACTER] * len(text), [0.0] + [-math.inf] * len(text)
+        path, best = [_CHARACTER] * len(text), [0.0] + [-math.inf] * len(text)
         matches = self.automaton.iter(text)
         coming = next(matches, None)
         for end in range(1, len(text) + 1):
             best[end] = best[end - 1] + self.worst
             while coming and coming[0] == end - 1:
-                length, piece = coming[1]
+                length, piece, _ = coming[1]
                 if (score := best[end - length] + self.v.scores[piece]) > best[end]:
-                    best[end], path[end] = score, piece
+                    best[end], path[end - 1] = score, piece
                 coming = next(matches, None)
         return path
 
@@ -151,7 +148,7 @@ class Encoder:
         path = self._merging_path(text) if self.v.merges else self._scored_path(text)
         ids, end = [], len(text)
         while end:
-            piece = path[end]
+            piece = path[end - 1]
             if piece >= 0:
                 ids.append(piece)
                 end -= len(self.v.pieces[piece])
@@ -225,7 +222,8 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, into: str = "de
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                texts = [None if not i.is_valid else encoder.decode(i.values.to_pylist()) for i in part.column("token_ids")]
+                texts = [None if not i.is_valid else encoder.decode(i.values.to_numpy(zero_copy_only=False).tolist())
+                         for i in part.column("token_ids")]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, into])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField(into, T.StringType())]))
