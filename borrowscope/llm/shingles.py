@@ -131,7 +131,7 @@ def _prefixes(words: int, percent: int, table):
                 seen.add(node)
                 often = frequency[(shingles & np.uint64(len(frequency) - 1)).astype(np.int64)]
                 prefix = np.argsort(often, kind="stable")[:size - -(-percent * size // 100) + 1]
-                salt = np.where(often[prefix] >= _HOT, node % _SALTS, 0)
+                salt = np.where(often[prefix] >= _HOT, 1 + node % _SALTS, 0)  # 0: not dealt over tasks
                 out.append((shingles[prefix], np.full(len(prefix), node), np.full(len(prefix), size), np.arange(len(prefix)), salt))
                 rows += len(prefix)
                 if rows > 200_000:
@@ -235,6 +235,7 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, words: int
     table = spark.sparkContext.broadcast(_frequency_table(profile))
     entries = texts.mapInArrow(_prefixes(words, percent, table), "gram long, node long, size int, position int, salt int")
     together = Window.partitionBy("gram", "salt")
+    # An entry alone in its salt may have partners in others, so only undealt ones go.
     entries = (entries.withColumn("again", F.coalesce(F.lag("node").over(together.orderBy("node")) == F.col("node"), F.lit(False)))
                .withColumn("shared", F.min("node").over(together) < F.max("node").over(together))
                .where("not again and (shared or salt > 0)").select("gram", "node", "size", "position"))

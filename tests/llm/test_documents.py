@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from borrowscope.llm import shingles
 from borrowscope.llm.fingerprints import fingerprint, fingerprint_edits, likeness
 from borrowscope.llm.mixing import mix_sources, take_mix
 from borrowscope.llm.scoring import score_documents
@@ -62,6 +63,18 @@ def test_near_duplicate_groups(spark, rows):
     assert near_duplicate_groups(spark, spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_near_duplicates_link_when_all_their_shingles_are_frequent(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "_HOT", 0)
+    monkeypatch.setattr(shingles, "_SALTS", 2)
+    rng = random.Random(5)
+    rows = []
+    for i in range(0, 40, 2):  # made-up pairs that differ in their last word
+        text = words(rng, 60)
+        rows += [(i, text, "a", None), (i + 1, f"{text} more", "a", None)]
+    out = near_duplicate_groups(spark, spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in out} == {i: i - i % 2 for i in range(40)}
+
+
 def test_repeated_passages_go_from_all_but_the_first_document(spark, rows):
     out = remove_repeated_passages(spark, spark.createDataFrame(rows, SCHEMA))
     assert out.columns == ["doc_id", "text", "source", "removed_words", "source_ids"]
