@@ -1,10 +1,11 @@
 """Remove long passages that earlier documents already hold.
 
-Texts are cut into chunks before words where a gear rolling hash of the last
-bytes is lower than at the words around, so an insertion moves only the cuts beside it. Chunks with equal digests point
-from a document to an earlier holder of the same words; runs of them are then
-extended word by word against that holder's text, so the length of a shared
-passage is exact and does not depend on where chunks begin.
+A passage is repeated if each of its windows of ``min_words`` words is. Most
+windows of a corpus are not, so they are not all compared: each window names an
+anchor, the run of words inside it with the least hash. Equal windows have equal
+anchors, so only windows whose anchor occurs twice are looked up by digest.
+Every window has its own first holder; parts of a passage may be known from
+different documents.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,131 +22,138 @@ from borrowscope.llm import flat
 from borrowscope.session import materialise
 
 MIN_WORDS = 50
-#: Least and greatest chunk length in words, and bytes that the rolling hash looks back.
-CHUNK_WORDS = 5
-MOST_CHUNK_WORDS = 24
-_WINDOW = 16
-#: Words on either side of a run of equal chunks that are compared one by one.
-_MARGIN = 64
-_GEAR = np.random.Generator(np.random.PCG64(97)).integers(0, 2**32, 256, dtype=np.uint32)
-
-
-def _rolling(data: np.ndarray) -> np.ndarray:
-    """Gear hash of the last ``_WINDOW`` bytes at every byte, by doubling the window."""
-    hashes, width = _GEAR[data], 1
-    while width < _WINDOW:
-        hashes[width:] = hashes[width:] + (hashes[:-width] << np.uint32(width))
-        width *= 2
-    return hashes
-
-
-def cut_words(data: np.ndarray, bounds: np.ndarray, start: np.ndarray, upto: np.ndarray) -> np.ndarray:
-    """Indices of the words that begin a chunk."""
-    text_start = np.repeat(bounds[:-1], np.diff(upto))
-    level = _rolling(data)[np.maximum(start - 1, 0)].astype(np.int64)
-    level[start - text_start < _WINDOW] = 1 << 32
-    cut = level < 1 << 32
-    for near in range(1, CHUNK_WORDS):
-        cut[near:] &= level[near:] < level[:-near]
-        cut[:-near] &= level[:-near] < level[near:]
-    cut[upto[:-1][np.diff(upto) > 0]] = True
-    cuts = np.flatnonzero(cut)
-    more = (np.diff(np.append(cuts, len(start))) - 1) // MOST_CHUNK_WORDS
-    after = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
-    return np.union1d(cuts, np.repeat(cuts, more) + after * MOST_CHUNK_WORDS)
-
-
-_CHUNKS = "digest long, doc_id long, word int, words int, room int, source_id long, source_word int"
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks of every text. A chunk that the same batch holds earlier names that place at once."""
-    for batch in batches:
-        ids = batch.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
-        parts = []
-        for first, data, bounds in flat.text_blocks(batch.column("text")):
-            start, end, upto = flat.find_words(data, bounds)
-            if not len(start):
-                continue
-            cuts = cut_words(data, bounds, start, upto)
-            stop = np.append(cuts[1:], len(start))
-            digest = flat.group_hashes(flat.span_hashes(data, start, end), cuts, stop).view(np.int64)
-            row = np.searchsorted(upto, cuts, "right") - 1
-            words = stop - cuts
-            # Words of the chunks on either side: an equal passage that ends beside this chunk ends in them.
-            room = np.append(0, words[:-1]) << 8 | np.append(words[1:], 0)
-            parts.append((digest, ids[first + row], cuts - upto[row], words, room))
-        if not parts:
+
+
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """Hash of ``length`` words from each position that has as many left; the cost does not depend on the length."""
+    count = len(words) - length + 1
+    if count <= 0:
+        return np.zeros(0, np.uint64)
+    up, down = flat._power_tables(len(words) + 1)
+    sums = np.append(np.uint64(0), np.cumsum(words * up[:len(words)], dtype=np.uint64))
+    return flat.mix((sums[length:] - sums[:-length]) * down[:count])
+
+
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the first least value of each ``width`` consecutive ones stands."""
+    best, have = np.arange(len(values)), 1
+    while have < width:
+        step = min(have, width - have)
+        left, right = best[:-step], best[step:]
+        best, have = np.where(values[right] < values[left], right, left), have + step
+    return best
+
+
+def _windows(column: pa.Array, min_words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(row, first word in the text, hashes of all windows' anchors, anchor's place in the text, window hash)."""
+    anchor = max(1, 2 * min_words // 5)
+    for first, data, bounds in flat.text_blocks(column):
+        start, end, upto = flat.find_words(data, bounds)
+        if len(start) < min_words:
             continue
-        digest, doc, word, words, room = (np.concatenate(x) for x in zip(*parts))
-        order = np.lexsort((word, doc, digest))
-        digest, doc, word, words, room = digest[order], doc[order], word[order], words[order], room[order]
-        new = np.append(True, digest[1:] != digest[:-1])
-        lead = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-        # Chunks that have their answer are dealt out by place, not by digest.
-        own = flat.mix((doc * 1_000_003 + word).view(np.uint64)).view(np.int64)
-        yield pa.RecordBatch.from_arrays([
-            pa.array(np.where(new, digest, own)), pa.array(doc), pa.array(word.astype(np.int32)), pa.array(words.astype(np.int32)),
-            pa.array(room.astype(np.int32)), pa.array(doc[lead], mask=new), pa.array(word[lead].astype(np.int32), mask=new)],
-            names=["digest", "doc_id", "word", "words", "room", "source_id", "source_word"])
-
-
-def _margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the words before and after each asked run of a source text."""
-    names = ["source_id", "source_word", "words", "before", "after"]
-    for batch in batches:
-        out = [[] for _ in names]
-        asked = batch.column("asked").to_pylist()
-        for first, data, bounds in flat.text_blocks(batch.column("text")):
-            start, end, upto = flat.find_words(data, bounds)
-            hashes = flat.span_hashes(data, start, end).astype(np.int32)
-            for i in range(len(bounds) - 1):
-                own = hashes[upto[i]:upto[i + 1]]
-                for run in asked[first + i]:
-                    a, b = run["source_word"], run["source_word"] + run["words"]
-                    for column, value in zip(out, (batch.column("doc_id")[first + i].as_py(), a, run["words"],
-                                                   own[max(0, a - _MARGIN):a], own[b:b + _MARGIN])):
-                        column.append(value)
-        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(out, (
-            pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32())))], names=names)
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the common start."""
-    n = min(len(a), len(b))
-    differ = np.flatnonzero(a[:n] != b[:n])
-    return int(differ[0]) if len(differ) else n
+        hashes = flat.span_hashes(data, start, end)
+        runs = _run_hashes(hashes, anchor)
+        least = _least(runs, min_words - anchor + 1)
+        row = np.repeat(np.arange(len(upto) - 1), np.diff(upto))[:len(least)]
+        inside = np.flatnonzero(np.arange(len(least)) + min_words <= upto[row + 1])
+        row, least = row[inside], least[inside]
+        yield first + row, inside - upto[row], runs[least], least - upto[row], _run_hashes(hashes, min_words)[inside]
+
+
+def _places(doc: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys that deal rows out by place; neighbours stay together, as they compress well."""
+    return flat.mix((doc * 1_000_003 + word // 256).view(np.uint64)).view(np.int64)
+
+
+def _sorted_places(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Digest, document and word in this order, each place once, and where the rows of each row's digest begin."""
+    digest, doc, word = (np.concatenate(x) for x in zip(*parts))
+    order = np.lexsort((word, doc, digest))
+    digest, doc, word = digest[order].view(np.int64), doc[order], word[order]
+    other = np.append(True, (digest[1:] != digest[:-1]) | (doc[1:] != doc[:-1]) | (word[1:] != word[:-1]))
+    digest, doc, word = digest[other], doc[other], word[other]
+    new = np.append(True, digest[1:] != digest[:-1])
+    return digest, doc, word, np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+
+
+def _anchors(min_words: int):
+    """Anchors of every text. Of those that a batch holds twice, only the first is dealt out by digest."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy()
+            parts = []
+            for row, _, digest, place, _ in _windows(batch.column("text"), min_words):
+                if len(row):
+                    new = np.append(True, (row[1:] != row[:-1]) | (place[1:] != place[:-1]))
+                    parts.append((digest[new], ids[row[new]], place[new]))
+            if parts:
+                digest, doc, word, lead = _sorted_places(parts)
+                later = lead < np.arange(len(lead))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.where(later, _places(doc, word), digest)), pa.array(doc), pa.array(word.astype(np.int32)),
+                    pa.array(np.bincount(lead, minlength=len(lead))[lead] > 1)], names=["digest", "doc_id", "word", "twice"])
+    return run
+
+
+def _asked(min_words: int):
+    """Windows with an anchor that occurs twice. One that the same batch holds earlier names that document at once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy()
+            anchors = batch.column("anchors")
+            owner = np.repeat(np.arange(len(ids)), pa.compute.list_value_length(anchors).to_numpy())
+            known = np.unique(owner << 32 | anchors.flatten().to_numpy())
+            parts = []
+            for row, word, _, place, digest in _windows(batch.column("text"), min_words):
+                wanted = np.isin(row << 32 | place, known)
+                if wanted.any():
+                    parts.append((digest[wanted], ids[row[wanted]], word[wanted]))
+            if parts:
+                digest, doc, word, lead = _sorted_places(parts)
+                later = (doc != doc[lead]) | (word >= word[lead] + min_words)
+                order, source = np.lexsort((word, doc)), doc[lead]
+                digest, doc, word, later, source = digest[order], doc[order], word[order], later[order], source[order]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.where(later, _places(doc, word), digest)), pa.array(doc), pa.array(word.astype(np.int32)),
+                    pa.array(digest.astype(np.int32), mask=~later), pa.array(source, mask=~later)], names=["digest", "doc_id", "word", "mark", "source_id"])
+    return run
+
+
+def _low_bits(column: str) -> Column:
+    """The lower half of a long as an int."""
+    low = F.col(column).bitwiseAND(F.lit(0xFFFFFFFF))
+    return F.when(low >= 1 << 31, low - (1 << 32)).otherwise(low).cast("int")
 
 
 def _cleaner(min_words: int, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed, sources = [], [], []
-            runs = batch.column("runs").to_pylist()
+            found = batch.column("found")
+            upto_found = np.append(0, np.cumsum(pa.compute.list_value_length(found).fill_null(0).to_numpy()))
+            word, mark, source = (x.to_numpy() for x in found.flatten().flatten())
             for first, data, bounds in flat.text_blocks(batch.column("text")):
                 start, end, upto = flat.find_words(data, bounds)
-                hashes = flat.span_hashes(data, start, end).astype(np.int32)
+                windows = _run_hashes(flat.span_hashes(data, start, end), min_words).view(np.int64).astype(np.int32)
                 for i in range(len(bounds) - 1):
-                    own, at = hashes[upto[i]:upto[i + 1]], start[upto[i]:upto[i + 1]]
-                    drop, found = np.zeros(len(own), bool), set()
-                    for r in runs[first + i] or ():
-                        a, b = r["word"], r["word"] + r["words"]
-                        a -= _common(own[max(0, a - _MARGIN):a][::-1], np.array(r["before"], np.int32)[::-1])
-                        b += _common(own[b:b + _MARGIN], np.array(r["after"], np.int32))
-                        if b - a >= min_words and b <= len(own):
-                            drop[a:b] = True
-                            found.add(r["source_id"])
-                    text = data[bounds[i]:bounds[i + 1]]
-                    if found:
+                    text, mine = data[bounds[i]:bounds[i + 1]], slice(*upto_found[first + i:first + i + 2])
+                    at, marks, holders = upto[i] + word[mine], mark[mine], source[mine]
+                    # Another row with this doc_id may have other words there.
+                    fits = at + min_words <= upto[i + 1]
+                    fits[fits] = windows[at[fits]] == marks[fits]
+                    at = at[fits] - upto[i]
+                    size = upto[i + 1] - upto[i]
+                    turns = np.bincount(at, minlength=size + 1) - np.bincount(at + min_words, minlength=size + 1)
+                    drop = np.cumsum(turns)[:size] > 0
+                    if len(at):
                         keep = np.ones(len(text), bool)
-                        edges = np.append(at, bounds[i + 1]) - bounds[i]
-                        turns = np.flatnonzero(np.diff(np.concatenate([[0], drop.view(np.int8), [0]])))
-                        for a, b in turns.reshape(-1, 2):
+                        edges = np.append(start[upto[i]:upto[i + 1]], bounds[i + 1]) - bounds[i]
+                        for a, b in np.flatnonzero(np.diff(np.concatenate([[0], drop.view(np.int8), [0]]))).reshape(-1, 2):
                             keep[edges[a]:edges[b]] = False
                         text = text[keep]
                     texts.append(text.tobytes())
                     removed.append(int(drop.sum()))
-                    sources.append(sorted(found))
+                    sources.append(np.unique(holders[fits]))
             text = pa.array(texts, pa.binary()).cast(pa.string())
             text = pa.compute.if_else(batch.column("text").is_valid(), text, pa.scalar(None, pa.string()))
             yield pa.RecordBatch.from_arrays(
@@ -158,49 +166,33 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_word
     """The documents, their texts without passages that an earlier document holds.
 
     A passage of at least ``min_words`` equal words goes where it occurs again,
-    in order of doc_id and place; the first holder keeps it. Its words are taken
-    out with the white space after them. Where parts of a passage have different
-    first holders, or a text repeats a few words over and over, some of it can stay. Adds ``removed_words`` and
-    ``source_ids``, the holders that the removed passages were found in. All
-    other columns stay; input columns named ``removed_words``, ``source_ids``
-    or ``runs`` are replaced. Rows that share a doc_id are not compared with each
-    other; a row without doc_id, text or words stays as it is.
+    in order of doc_id and place; the first holder keeps it. Any earlier documents
+    can hold it, also different ones for its parts. Its words are taken out with the
+    white space after them. Adds ``removed_words`` and ``source_ids``, holders that
+    the removed words were found in. All other columns stay; input columns named
+    ``removed_words``, ``source_ids`` or ``found`` are replaced. Rows that share a
+    doc_id count as one document; a row without doc_id, text or words stays as it is.
     """
-    documents = documents.drop("removed_words", "source_ids", "runs")
+    documents = documents.drop("removed_words", "source_ids", "found")
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     by_digest = Window.partitionBy("digest").orderBy("doc_id", "word")
-    earlier = F.first(F.struct("doc_id", "word")).over(by_digest)
-    matches = (texts.mapInArrow(_chunks, _CHUNKS).withColumn("first", earlier)
-               .withColumn("source_id", F.coalesce("source_id", "first.doc_id"))
-               .withColumn("source_word", F.coalesce("source_word", "first.word"))
-               .where("source_id <> doc_id or source_word <> word").drop("digest", "first"))
-    matches = materialise(spark, matches, "chunk-matches")
-
-    in_text = Window.partitionBy("doc_id").orderBy("word", "source_id", "source_word")
-    shift = F.struct("source_id", (F.col("source_word") - F.col("word")).alias("shift"))
-    touches = F.coalesce(F.lag(F.col("word") + F.col("words")).over(in_text) == F.col("word"), F.lit(False))
-    follows = touches & (F.lag(shift).over(in_text) == shift)
-    matches = (matches.withColumn("stretch", F.sum(F.when(touches, 0).otherwise(1)).over(in_text))
-               .withColumn("run", F.sum(F.when(follows, 0).otherwise(1)).over(in_text)))
-    # A long enough passage lies in a stretch of known chunks, the chunks beside it, and a few
-    # words more, as the words around a passage can move the cuts at its ends.
-    stretch = Window.partitionBy("doc_id", "stretch")
-    longest = F.sum("words").over(stretch) + F.max(F.shiftright("room", 8)).over(stretch) + F.max(F.col("room").bitwiseAND(255)).over(stretch)
-    runs = (matches.withColumn("longest", longest).where(F.col("longest") + 4 * CHUNK_WORDS >= min_words)
-            .groupBy("doc_id", "run", "source_id").agg(F.min("word").alias("word"), F.min("source_word").alias("source_word"),
-                                                       F.sum("words").cast("int").alias("words")))
-    runs = materialise(spark, runs, "chunk-runs")
-
-    asked = (runs.select("source_id", "source_word", "words").distinct().groupBy("source_id")
-             .agg(F.collect_list(F.struct("source_word", "words")).alias("asked")))
-    margins = (texts.join(asked, texts.doc_id == asked.source_id).select("doc_id", "text", "asked")
-               .mapInArrow(_margins, "source_id long, source_word int, words int, before array<int>, after array<int>"))
-    margins = materialise(spark, margins.dropDuplicates(["source_id", "source_word", "words"]), "chunk-margins")
-    by_text = (runs.join(margins, ["source_id", "source_word", "words"])
-               .where(F.col("words") + F.size("before") + F.size("after") >= min_words)
-               .groupBy(F.col("doc_id").alias("in_doc")).agg(F.collect_list(F.struct("word", "words", "source_id", "before", "after")).alias("runs")))
+    others = F.lag("word").over(by_digest).isNotNull() | F.lead("word").over(by_digest).isNotNull()
+    anchors = (texts.mapInArrow(_anchors(min_words), "digest long, doc_id long, word int, twice boolean")
+               .withColumn("twice", F.col("twice") | others).where("twice")
+               .groupBy(F.col("doc_id").alias("in_doc")).agg(F.collect_list("word").alias("anchors")))
+    anchors = materialise(spark, anchors, "passage-anchors")
+
+    asked = (texts.join(anchors, texts.doc_id == anchors.in_doc).select("doc_id", "text", "anchors")
+             .mapInArrow(_asked(min_words), "digest long, doc_id long, word int, mark int, source_id long"))
+    first = F.first(F.struct("doc_id", "word")).over(by_digest)
+    found = (asked.withColumn("first", first)
+             .where(F.col("source_id").isNotNull() | (F.col("first.doc_id") != F.col("doc_id")) | (F.col("word") >= F.col("first.word") + min_words))
+             .withColumn("source_id", F.coalesce("source_id", "first.doc_id"))
+             .withColumn("mark", F.coalesce("mark", _low_bits("digest")))
+             .groupBy(F.col("doc_id").alias("in_doc")).agg(F.collect_list(F.struct("word", "mark", "source_id")).alias("found")))
+    found = materialise(spark, found, "passage-repeats")
     names = documents.columns
     schema = T.StructType([*documents.schema.fields, T.StructField("removed_words", T.IntegerType()),
                            T.StructField("source_ids", T.ArrayType(T.LongType()))])
-    return (documents.join(by_text, documents.doc_id == by_text.in_doc, "left").drop("in_doc")
+    return (documents.join(found, documents.doc_id == found.in_doc, "left").drop("in_doc")
             .mapInArrow(_cleaner(min_words, names), schema))

@@ -89,14 +89,19 @@ def test_repeated_passages_go_from_all_but_the_first_document(spark, rows):
             if holders.setdefault(tuple(w[k:k + 50]), i) != i:
                 repeated |= set(range(k, k + 50))
         left = (out[i]["text"] or "").split()
-        if len(w) == 115 or not repeated:  # those with the shared passage lose exactly that
-            assert left == [x for k, x in enumerate(w) if k not in repeated]
-        else:  # near copies may share pieces with several earlier ones
-            assert len(w) - len(repeated) <= len(left) < len(w)
+        assert left == [x for k, x in enumerate(w) if k not in repeated]
     assert out[next(i for i, t, *_ in rows if t is None)]["text"] is None
     assert remove_repeated_passages(spark, spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_a_passage_goes_whichever_earlier_document_holds_it(spark):
+    p = words(random.Random(8), 60).split()  # made-up words
+    texts = [p[:45], p[14:], p, p, ["same"] * 300]
+    rows = [(i, " ".join(t), "a", None) for i, t in enumerate(texts)]
+    out = remove_repeated_passages(spark, spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["removed_words"] for r in out} == {0: 0, 1: 0, 2: 0, 3: 60, 4: 250}
+
+
 def test_mix_meets_its_targets(spark, rows):
     documents = spark.createDataFrame(rows, SCHEMA)
     schedule, taken = mix_sources(spark, documents, block_words=16)
