@@ -15,7 +15,7 @@ from borrowscope.llm.pieces import default_vocabulary, encode_documents, load_vo
 from borrowscope.llm.quality import score_quality, train_quality_model
 from borrowscope.llm.shingles import near_duplicate_groups
 from borrowscope.llm.substrings import remove_repeated_passages
-from borrowscope.session import scratch_path
+from borrowscope.session import materialise, scratch_path
 from borrowscope.sources.tables import read_table
 
 
@@ -26,10 +26,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates, and those without doc_id."""
-    groups = near_duplicate_groups(spark, docs)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates, one with the smallest doc_id.
+
+    Rows that share a doc_id are one document, as are rows without doc_id that share a text.
+    A row without doc_id stays only if no row of its group has one.
+    """
+    # Rows without doc_id get one from their text, above all others.
+    made_up = F.lit(1 << 62) + F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1))
+    keyed = docs.withColumn("document_key", F.coalesce(F.col("doc_id").cast("long"), made_up))
+    groups = near_duplicate_groups(spark, keyed.select(F.col("document_key").alias("doc_id"), "text"))
+    marks = groups.groupBy(F.col("doc_id").alias("document_key")).agg(
+        F.max(F.col("doc_id") != F.col("component_id")).alias("gone"), F.count("*").alias("n")).where("gone or n > 1")
+    marked = keyed.join(materialise(spark, marks, "document-marks"), "document_key", "left")
+    repeated = marked.where("n > 1 and not gone").dropDuplicates(["document_key"])
+    return marked.where("n is null").union(repeated).select(*docs.columns)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

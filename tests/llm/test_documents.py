@@ -13,6 +13,7 @@ from borrowscope.llm.mixing import mix_sources, take_mix
 from borrowscope.llm.scoring import score_documents
 from borrowscope.llm.shingles import near_duplicate_groups
 from borrowscope.llm.substrings import remove_repeated_passages
+from corpus_pipeline import keep_one_of_each_group
 
 SCHEMA = "doc_id long, text string, source string, removed_words string"
 
@@ -94,6 +95,15 @@ def test_repeated_passages_go_from_all_but_the_first_document(spark, rows):
     assert remove_repeated_passages(spark, spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(9)
+    a, b, c = (words(rng, 60) for _ in range(3))  # made-up words
+    rows = [(1, a), (1, a), (2, f"{a} more"), (None, a), (None, b), (None, b), (None, f"{b} more"), (3, c)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    out = keep_one_of_each_group(spark, documents, "").collect()
+    assert sorted(r["doc_id"] or 0 for r in out) == [0, 1, 3]
+
+
 def test_a_passage_goes_whichever_earlier_document_holds_it(spark):
     p = words(random.Random(8), 60).split()  # made-up words
     texts = [p[:45], p[14:], p, p, ["same"] * 300]
