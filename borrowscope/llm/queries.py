@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from borrowscope.llm.alignment import align_tokenizers, default_tokenizers
 from borrowscope.llm.fingerprints import fingerprint_edits
 from borrowscope.llm.mixing import mix_sources
 from borrowscope.llm.pieces import SPACE, decode_documents, default_vocabulary, encode_documents, load_vocabulary
@@ -12,6 +13,7 @@ from borrowscope.llm.quality import score_quality, train_quality_model
 from borrowscope.llm.scoring import score_documents
 from borrowscope.llm.sharding import place_on_shards
 from borrowscope.llm.shingles import near_duplicate_groups
+from borrowscope.llm.simhash import simhash_groups
 from borrowscope.llm.substrings import remove_repeated_passages
 from borrowscope.llm.vectors import nearest_vectors
 from borrowscope.sources.tables import read_table
@@ -83,3 +85,18 @@ def encoded_documents(spark: SparkSession, sf_dir: str, vocabulary: str | None =
 def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language-model scores of every document, learnt from nine tenths of them."""
     return score_documents(spark, read_table(spark, sf_dir, "documents"), _remainder(10) != 0)
+
+
+def simhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SimHash fingerprints over three-word runs, and groups of documents that are at most three bits apart."""
+    return simhash_groups(spark, read_table(spark, sf_dir, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, sf_dir: str, tokenizers: tuple[str, str] | None = None) -> DataFrame:
+    """How well a byte-level and a SentencePiece tokenizer match on every document.
+
+    ``tokenizers`` are their files; by default those in the folder that TOKENIZER_DIR names.
+    """
+    aligned = align_tokenizers(spark, read_table(spark, sf_dir, "documents"), *(tokenizers or default_tokenizers()))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256")
