@@ -11,6 +11,7 @@ documents again and looks the counts up.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -19,9 +20,11 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from borrowscope.llm.edits import PATTERN
 from borrowscope.llm.pair_table import KeyCounts, count_keys
 from borrowscope.session import materialise
 
@@ -30,6 +33,8 @@ SPACE = "▁"
 MOST_PAIRS = 8_000_000
 #: Characters of text that are aligned together.
 _BLOCK = 4_000_000
+#: Stretches that are encoded as one text.
+_JOINED = 2000
 #: A stretch ends before a space that follows something else than white space.
 _STRETCHES = re.compile(r"\s*+(?:\S++(?:[^\S ]\s*+)?+)++|\s++").findall
 
@@ -46,6 +51,17 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def read_ranks(tokenizer: str) -> dict[bytes, int]:
+    """Token bytes and ids of a byte-level BPE tokenizer in JSON, whose ids must follow its merges so that they can serve as ranks."""
+    model, letters = json.loads(tokenizer)["model"], _byte_letters()
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids of this tokenizer do not follow its merges")
+    # Special tokens are no byte-level texts and belong to no merge.
+    ids = {*merged, *(model["vocab"][letter] for letter in letters)}
+    return {bytes(map(letters.__getitem__, token)): i for token, i in model["vocab"].items() if i in ids}
+
+
 @dataclass
 class Stretches:
     """Aligned stretches: sums for each, and their linked pairs of ids, ``pairs[bounds[i]:bounds[i + 1]]`` for stretch i."""
@@ -68,43 +84,51 @@ class Aligner:
     """Encodes and aligns stretches of text; built once in each task."""
 
     def __init__(self, byte_level: str, model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True
+        from tiktoken import Encoding
+        ranks = read_ranks(byte_level)
+        self.a = Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=model)
-        letters = _byte_letters()
-        names = [self.a.id_to_token(i) for i in range(self.a.get_vocab_size())]
-        # A special token's name is no byte-level text; it is never met.
-        self.a_bytes = [bytes(letters.get(c, 0) for c in name) for name in names]
+        self.a_bytes = [b""] * (1 + max(ranks.values()))
+        for token, i in ranks.items():
+            self.a_bytes[i] = token
         pieces = range(self.b.get_piece_size())
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace(SPACE, " ").encode() for i in pieces]
         self.lone_space = self.b.piece_to_id(SPACE)
         self.lengths = [np.array([len(t) for t in tokens]) for tokens in (self.a_bytes, self.b_bytes)]
 
-    def _encode(self, stretches: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
-        """Ids of both tokenizers, and whether they give each stretch back; none where they do not."""
-        own = [e.ids for e in self.a.encode_batch_fast(stretches, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[tuple[list[int], list[int]] | None]:
+        """Ids of both tokenizers for texts that begin with a space; None where one does not give the text back."""
+        own = map(self.a.encode_ordinary, texts)
         # The model puts a space before every text but an empty one.
-        other = [ids or [self.lone_space] for ids in self.b.encode([s[1:] for s in stretches], num_threads=1)]
-        whole = np.ones(len(stretches), bool)
-        for i, text in enumerate(stretches):
-            raw = text.encode()
-            if b"".join([self.a_bytes[t] for t in own[i]]) != raw or b"".join([self.b_bytes[t] for t in other[i]]) != raw:
-                own[i], other[i], whole[i] = [], [], False
-        return own, other, whole
+        other = [ids or [self.lone_space] for ids in self.b.encode([t[1:] for t in texts], num_threads=1)]
+        same = lambda tokens, ids, text: b"".join(map(tokens.__getitem__, ids)) == text
+        return [(a, b) if same(self.a_bytes, a, raw) and same(self.b_bytes, b, raw) else None for a, b, raw in zip(own, other, map(str.encode, texts))]
+
+    def _encode_joined(self, stretches: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+        """All ids of both tokenizers in order, and which stretches both give back; the others have no ids.
+
+        Many stretches are encoded as one text. White space at a stretch's end could join the next one, so it ends the text.
+        """
+        cuts = [i + 1 for i, s in enumerate(stretches) if s[-1].isspace()]
+        cuts = sorted({*range(0, len(stretches), _JOINED), *cuts, len(stretches)})
+        whole, ids = np.ones(len(stretches), bool), ([], [])
+        for first, end, found in zip(cuts, cuts[1:], self._encode(["".join(stretches[a:b]) for a, b in zip(cuts, cuts[1:])])):
+            each = [found] if found or end - first == 1 else self._encode(stretches[first:end])
+            whole[first:end] = [e is not None for e in each] if len(each) > 1 else found is not None
+            for own in filter(None, each):
+                for all_ids, more in zip(ids, own):
+                    all_ids.append(np.array(more, np.int64))
+        return [np.concatenate([np.zeros(0, np.int64), *i]) for i in ids], whole
 
     def align(self, stretches: list[str], spelled: bool) -> Stretches:
         """Align distinct stretches that begin with a space; ``spelled`` asks for their groups as text."""
-        ids, sizes, where, ends = [], [], [], []
-        *encoded, whole = self._encode(stretches)
-        for lists, lengths in zip(encoded, self.lengths):
-            sizes.append(np.fromiter(map(len, lists), np.int64, len(lists)))
-            ids.append(np.fromiter(chain.from_iterable(lists), np.int64, int(sizes[-1].sum())))
-            where.append(np.repeat(np.arange(len(lists)), sizes[-1]))
-            ends.append(np.cumsum(lengths[ids[-1]]))
-        common = np.intersect1d(*ends)
+        ids, whole = self._encode_joined(stretches)
+        ends = [np.cumsum(lengths[i]) for lengths, i in zip(self.lengths, ids)]
+        last = np.cumsum(np.where(whole, pc.binary_length(pa.array(stretches, pa.string()).cast(pa.binary())).to_numpy(), 0))
+        where = [np.searchsorted(last, e) for e in ends]
+        sizes = [np.bincount(w, minlength=len(stretches)) for w in where]
+        common = np.intersect1d(*ends, assume_unique=True)
         group = [np.searchsorted(common, e) for e in ends]
         tokens = [np.bincount(g, minlength=len(common)) for g in group]
         home = np.zeros(len(common), np.int64)
@@ -171,15 +195,14 @@ def _count_pairs(files):
         aligner, total = _aligner(files), (np.zeros(0, np.int64), np.zeros(0, np.int64))
         for batch in batches:
             for texts, stretches in aligner.blocks(batch.column("text"), False):
-                texts = [t for t in texts if stretches.whole[t].all()]
-                numbers = np.fromiter(chain.from_iterable(texts), np.int64, sum(map(len, texts)))
+                texts = [list(set(t)) for t in texts if stretches.whole[t].all()]
+                own = np.fromiter(chain.from_iterable(texts), np.int64, sum(map(len, texts)))
                 documents = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-                once = np.unique(documents << 32 | numbers)
-                own = once & 0xFFFFFFFF
                 pairs = stretches.bounds[own + 1] - stretches.bounds[own]
                 keys = stretches.pairs[np.repeat(stretches.bounds[own], pairs) + _spread(pairs)]
-                order = np.lexsort((np.repeat(once >> 32, pairs), keys))
-                keys, documents = keys[order], np.repeat(once >> 32, pairs)[order]
+                # A stable sort leaves equal pairs of one document side by side.
+                order = np.argsort(keys, kind="stable")
+                keys, documents = keys[order], np.repeat(documents, pairs)[order]
                 new = np.ones(len(keys), bool)
                 new[1:] = (keys[1:] != keys[:-1]) | (documents[1:] != documents[:-1])
                 total = _merge([total, np.unique(keys[new], return_counts=True)])
@@ -245,8 +268,8 @@ def align_tokenizers(spark: SparkSession, documents: DataFrame, byte_level: str,
 
     ``byte_level`` is a tokenizers JSON file, ``sentence_pieces`` a model file that only puts a space before texts.
     """
-    with open(byte_level, encoding="utf-8") as json, open(sentence_pieces, "rb") as model:
-        content = json.read(), model.read()
+    with open(byte_level, encoding="utf-8") as tokenizer, open(sentence_pieces, "rb") as model:
+        content = tokenizer.read(), model.read()
     aligner = Aligner(*content)
     if any(b" " in piece.lstrip(b" ") for piece in aligner.b_bytes):
         raise ValueError("a piece of this model has a space after other characters")
