@@ -71,7 +71,7 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     have = max(_powers, default=0)
     if have < size:
         _powers.clear()
-        have = 1 << max(21, int(size).bit_length())
+        have = 1 << max(19, int(size).bit_length())
         up = np.full(have, _STEP, np.uint64)
         down = np.full(have, pow(_STEP, -1, 1 << 64), np.uint64)
         up[0] = down[0] = 1

@@ -28,10 +28,16 @@ from borrowscope.session import materialise
 
 WORDS = 5
 PERCENT = 75
-#: Buckets of the shingle frequency table that every task gets (4 bytes each).
-FREQUENCY_BUCKETS = 1 << 20
+#: Most buckets of the shingle frequency table that every task gets (4 bytes each); there are two for each document up to there.
+MOST_BUCKETS = 1 << 24
+_LEAST_BUCKETS = 1 << 20
 _PARTS = 64
 _RANGES = 16
+#: Hash ranges by which pairs are compared again before their whole sets are.
+_FINE_RANGES = 1024
+_BLOCK_BYTES = 1 << 19
+#: Sets that a task remembers in order not to emit copies.
+_REMEMBERED = 50_000
 #: A prefix shingle at least this frequent is dealt over several tasks.
 _HOT = 2000
 _SALTS = 32
@@ -41,7 +47,7 @@ _FILTER_BITS = 1 << 23
 
 def _document_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
     """Yield (row, sorted distinct shingle hashes) for every text of a batch."""
-    for first, data, bounds in flat.text_blocks(column):
+    for first, data, bounds in flat.text_blocks(column, _BLOCK_BYTES):
         data = flat.lower_ascii(data)
         start, end, upto = flat.find_words(data, bounds)
         hashes = flat.span_hashes(data, start, end)
@@ -62,9 +68,9 @@ def _node(shingles: np.ndarray) -> int:
     return int(flat.mix(np.array([total]))[0].astype(np.int64))
 
 
-def _profile(words: int):
+def _profile(words: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequency = np.zeros(FREQUENCY_BUCKETS, np.int64)
+        frequency = np.zeros(buckets, np.uint32)
         for batch in batches:
             sizes, nodes, ranges, pending = [], [], [], []
             for _, shingles in _document_sets(batch.column("text"), words):
@@ -95,8 +101,7 @@ _PROFILE_SCHEMA = "doc_id long, n_shingles long, node long, ranges array<int>, p
 
 def _count(frequency: np.ndarray, pending: list[np.ndarray]) -> None:
     if pending:
-        buckets = np.concatenate(pending) & np.uint64(FREQUENCY_BUCKETS - 1)
-        frequency += np.bincount(buckets.astype(np.int64), minlength=FREQUENCY_BUCKETS)
+        np.add.at(frequency, (np.concatenate(pending) & np.uint64(len(frequency) - 1)).astype(np.int64), np.uint32(1))
         pending.clear()
 
 
@@ -104,7 +109,7 @@ def _sum_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
-            values = np.frombuffer(counts.as_buffer(), np.int64)
+            values = np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)
             totals[part] = totals[part] + values if part in totals else values
     yield pa.RecordBatch.from_arrays([
         pa.array(totals, pa.int32()), pa.array([np.minimum(v, 2**32 - 1).astype(np.uint32).tobytes() for v in totals.values()],
@@ -112,7 +117,7 @@ def _sum_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequency_table(profile: DataFrame) -> np.ndarray:
-    """Frequencies of shingles by hash bucket over all documents: a table of fixed size."""
+    """Frequencies of shingles by hash bucket over all documents."""
     parts = (profile.where("part is not null").select("part", "counts").repartition(_PARTS, "part")
              .mapInArrow(_sum_parts, "part int, counts binary").collect())
     return np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in sorted(parts, key=lambda r: r["part"])])
@@ -128,6 +133,8 @@ def _prefixes(words: int, percent: int, table):
                 node = _node(shingles) if size else None
                 if node is None or node in seen:  # a copy adds no other entries
                     continue
+                if len(seen) == _REMEMBERED:
+                    seen.clear()
                 seen.add(node)
                 often = frequency[(shingles & np.uint64(len(frequency) - 1)).astype(np.int64)]
                 prefix = np.argsort(often, kind="stable")[:size - -(-percent * size // 100) + 1]
@@ -189,11 +196,37 @@ def _sets(words: int, wanted):
     return run
 
 
+def _fine_ranges(words: int, wanted):
+    """How many shingles each document that the filter lets through has in every fine hash range."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").filter(pa.array(wanted.value[_id_bits(batch.column("doc_id").to_numpy())]))
+            for first in range(0, len(texts), 500):
+                nodes, counts = [], []
+                for _, shingles in _document_sets(texts.slice(first, 500), words):
+                    if len(shingles):
+                        nodes.append(_node(shingles))
+                        counts.append(np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=_FINE_RANGES).astype(np.int32))
+                bounds = np.arange(0, _FINE_RANGES * len(nodes) + 1, _FINE_RANGES, dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(
+                    bounds, np.concatenate([np.zeros(0, np.int32), *counts]))], names=["node", "ranges"])
+    return run
+
+
+def _of_pairs(spark: SparkSession, pairs: DataFrame, texts: DataFrame, nodes: DataFrame, derive, schema: str) -> DataFrame:
+    """What ``derive`` makes of one document of each node that occurs in the pairs."""
+    involved = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    first_ids = nodes.join(involved, "node", "left_semi").select(F.coalesce("first_id", F.lit(0)).alias("doc_id"))
+    wanted = spark.sparkContext.broadcast(_id_filter(first_ids))
+    derived = texts.select(F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), "text").mapInArrow(derive(wanted), schema)
+    return materialise(spark, derived.join(involved, "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
+
+
 def _verified(spark: SparkSession, pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar; each is compared once.
 
     Before whole sets are made, the shingles of both sets are compared by hash
-    range: the smaller counts bound what the sets can share.
+    range, first by few and then by many: the smaller counts bound what the sets can share.
     """
     pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     ends = [nodes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("ranges").alias(f"r_{x}")) for x in "ab"]
@@ -202,12 +235,12 @@ def _verified(spark: SparkSession, pairs: DataFrame, texts: DataFrame, nodes: Da
     pairs = pairs.join(ends[0], "a").join(ends[1], "b").where(enough(shared.cast("long"))).select("a", "b", "n_a", "n_b")
     pairs = materialise(spark, pairs, "shingle-pairs")
 
-    involved = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    first_ids = nodes.join(involved, "node", "left_semi").select(F.coalesce("first_id", F.lit(0)).alias("doc_id"))
-    wanted = spark.sparkContext.broadcast(_id_filter(first_ids))
-    sets = texts.select(F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), "text").mapInArrow(
-        _sets(words, wanted), "node long, shingles array<long>")
-    sets = materialise(spark, sets.join(involved, "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
+    fine = _of_pairs(spark, pairs, texts, nodes, lambda wanted: _fine_ranges(words, wanted), "node long, ranges array<int>")
+    ends = [fine.select(F.col("node").alias(x), F.col("ranges").alias(f"r_{x}")) for x in "ab"]
+    pairs = pairs.join(ends[0], "a").join(ends[1], "b").where(enough(shared.cast("long"))).select("a", "b", "n_a", "n_b")
+    pairs = materialise(spark, pairs, "shingle-pairs")
+
+    sets = _of_pairs(spark, pairs, texts, nodes, lambda wanted: _sets(words, wanted), "node long, shingles array<long>")
     left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"s_{x}")) for x in "ab")
     links = (pairs.join(left, "a").join(right, "b")
              .where(enough(F.size(F.array_intersect("s_a", "s_b")).cast("long"))).select("a", "b"))
@@ -227,7 +260,8 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, words: int
     are ignored. An empty table gives an empty result.
     """
     texts = documents.select("doc_id", "text")
-    profile = materialise(spark, texts.mapInArrow(_profile(words), _PROFILE_SCHEMA), "shingle-profile")
+    buckets = min(MOST_BUCKETS, max(_LEAST_BUCKETS, 1 << (2 * documents.count()).bit_length()))
+    profile = materialise(spark, texts.mapInArrow(_profile(words, buckets), _PROFILE_SCHEMA), "shingle-profile")
     members = profile.where("part is null").select("doc_id", "n_shingles", "node", "ranges")
     nodes = materialise(spark, members.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("ranges").alias("ranges")), "shingle-nodes")
@@ -248,17 +282,22 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, words: int
     col = F.col
     hubs = entries.groupBy("gram").agg(F.min(F.struct("position", "node", "size")).alias("hub"))
     pairs = (entries.join(hubs, "gram").where(may_link(col("size"), col("position"), col("hub.size"), col("hub.position")))
-             .select(col("node").alias("a"), col("hub.node").alias("b")))
+             .select(col("node").alias("a"), col("hub.node").alias("b")).where("a <> b").distinct())
+    pairs = materialise(spark, pairs, "shingle-hub-pairs")
     links = _verified(spark, pairs, texts, nodes, words, percent)
     groups = connected_components(spark, links, steps=2)
 
     placed = (entries.select("gram", "node", "size", "position").join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
-    mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    placed = placed.join(mixed.select("gram"), "gram", "left_semi")
-    a, b = placed.alias("a"), placed.alias("b")
-    across = a.join(b, (col("a.gram") == col("b.gram")) & (col("a.component") < col("b.component")) & may_link(
-        col("a.size"), col("a.position"), col("b.size"), col("b.position"))).select(col("a.node").alias("a"), col("b.node").alias("b"))
+    # Members of a shingle's largest component are not compared with each other.
+    sizes = placed.groupBy("gram", "component").count().groupBy("gram").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("components"))
+    placed = materialise(spark, placed.join(sizes.where("components > 1").drop("components"), "gram"), "shingle-mixed")
+    a, b = placed.where("component <> largest").alias("a"), placed.alias("b")
+    across = a.join(b, (col("a.gram") == col("b.gram")) & (col("a.component") != col("b.component")) & may_link(
+        col("a.size"), col("a.position"), col("b.size"), col("b.position"))).select(
+            F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+    across = across.distinct().join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     more = _verified(spark, across, texts, nodes, words, percent)
     groups = connected_components(spark, groups.select(col("node").alias("a"), col("component").alias("b")).where("a <> b").union(more))
 
