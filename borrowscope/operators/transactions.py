@@ -1,6 +1,6 @@
 """Borrower-month features of a transaction log.
 
-The preparation step keeps one row per transaction id, drops rows without a
+The preparation step keeps the first delivery of each transaction, drops rows without a
 time or amount and signs each amount by its type text. Every feature below is
 an aggregation or window over those prepared rows; none of them sends a whole
 borrower's history to one task.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from borrowscope.functions.money import (EPSILON, eps_ratio, month_start, signed_amount,
                                          whole_days)
-from borrowscope.sources.tables import require_columns
+from borrowscope.sources.tables import SCHEMAS, require_columns
 
 BASE_COLUMNS = ("transaction_id", "borrower_id", "timestamp", "transaction_type", "amount",
                 "balance_after", "default_label")
@@ -53,22 +53,31 @@ FEATURE_ORDER = (
 )
 
 
+def first_deliveries(tx: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per transaction id: the least by arrival time, then by the other columns in table order, NULL first.
+
+    Redelivered records can differ in any column, so this rule, not the order of the rows, decides which one counts. With
+    ``columns``, only these are returned, and those that come later in the table are not read.
+    """
+    order = [c for c in dict.fromkeys(("ingested_at", *SCHEMAS["mobile_tx"].names)) if c in tx.columns and c != "transaction_id"]
+    order += [c for c in tx.columns if c not in order and c != "transaction_id"]
+    wanted = [c for c in columns or tx.columns if c != "transaction_id"]
+    order = order[:1 + max((order.index(c) for c in wanted), default=0)]
+    least = tx.groupBy("transaction_id").agg(F.min(F.struct(*order)).alias("_first"))
+    return least.select(*(F.col(c) if c == "transaction_id" else F.col("_first")[c].alias(c) for c in columns or tx.columns))
+
+
 def prepare_transactions(tx: DataFrame, extra_columns: tuple[str, ...] = (),
                          dedupe: bool = True) -> DataFrame:
-    """One row per transaction id with a time and an amount, signed by type.
+    """The first delivery of each transaction that has a time and an amount, signed by type.
 
-    Adds month (DATE), signed_amount, inflow_amount and outflow_amount. The
-    NULL filter runs before the dedup so that the shuffle by transaction id
-    carries only usable rows; redeliveries share their content, so which copy
-    survives does not matter.
+    Adds month (DATE), signed_amount, inflow_amount and outflow_amount.
     """
     require_columns(tx, ["borrower_id", "timestamp", "amount"], "transaction log")
-    wanted = [c for c in BASE_COLUMNS + tuple(extra_columns) if c in tx.columns]
-    rows = tx.select(*dict.fromkeys(wanted)).where(
+    wanted = list(dict.fromkeys(c for c in BASE_COLUMNS + tuple(extra_columns) if c in tx.columns))
+    rows = (first_deliveries(tx, wanted) if dedupe else tx.select(*wanted)).where(
         F.col("borrower_id").isNotNull() & F.col("timestamp").isNotNull()
         & F.col("amount").isNotNull())
-    if dedupe:
-        rows = rows.dropDuplicates(["transaction_id"])
     ttype = F.col("transaction_type") if "transaction_type" in rows.columns else F.lit(None).cast("string")
     signed = signed_amount(ttype, F.col("amount"))
     return (rows.withColumn("month", month_start(F.col("timestamp")))

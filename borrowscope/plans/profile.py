@@ -77,9 +77,7 @@ def class_balance(spark, base_dir) -> DataFrame:
 def label_audit(spark, base_dir) -> DataFrame:
     """Behaviour of the row flag within borrowers under several labelling rules."""
     tx = _tx(spark, base_dir)
-    rows = (tx.where(F.col("timestamp").isNotNull())
-            .select("transaction_id", "borrower_id", "timestamp", "default_label")
-            .dropDuplicates(["transaction_id"]))
+    rows = T.first_deliveries(tx, ["transaction_id", "borrower_id", "timestamp", "default_label"]).where(F.col("timestamp").isNotNull())
     labels = T.default_labels(T.prepare_transactions(tx))
     return Pr.label_audit(rows, labels)
 
@@ -107,8 +105,7 @@ def approx_monthly_borrowers(spark, base_dir) -> DataFrame:
 def approx_amount_quantiles(spark, base_dir) -> DataFrame:
     """Sketch-based amount quantiles per network and channel."""
     tx = _tx(spark, base_dir)
-    rows = (tx.where(F.col("amount").isNotNull()).select("transaction_id", "network", "channel", "amount")
-            .dropDuplicates(["transaction_id"]))
+    rows = T.first_deliveries(tx, ["transaction_id", "network", "channel", "amount"]).where(F.col("amount").isNotNull())
     return Pr.approx_amount_quantiles(rows)
 
 

@@ -8,12 +8,16 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from borrowscope.operators import transactions as T
 from borrowscope.plans import datasets as Pd
 from borrowscope.plans import evaluation as Pe
 from borrowscope.plans import features as Pf
 from borrowscope.plans import profile as Pp
 from borrowscope.plans import stats as Ps
+from borrowscope.sources.tables import read_table
+from tests.compare import assert_frames_match
 from tests.conftest import data_root
 
 
@@ -31,6 +35,17 @@ def test_monthly_financials_one_row_per_borrower_month(spark, odd_dir):
     assert not df.duplicated(["borrower_id", "month"]).any()
 
 
+def test_first_deliveries_do_not_depend_on_row_order(spark, odd_dir):
+    import duckdb
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW mobile_tx AS SELECT * FROM read_parquet('{odd_dir}/mobile_tx.parquet')")
+    expected = con.execute(Pf.MONTHLY_FINANCIALS_SQL).df()
+    log = read_table(spark, odd_dir, "mobile_tx")
+    for order in ("transaction_type", "amount"):
+        shuffled = log.repartition(5, order).sortWithinPartitions(F.desc(order))
+        assert_frames_match(T.monthly_financials(T.prepare_transactions(shuffled)), expected, ["borrower_id", "month"])
+
+
 def test_temporal_sequences_have_twelve_steps(spark, odd_dir):
     df = Pd.temporal_sequences(spark, odd_dir).toPandas()
     assert not df.duplicated(["borrower_id", "step"]).any()
