@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from borrowscope.operators.evaluation import risk_band
+
 IG_STEPS = 50
 RELIABLE_DELTA = 1.0
 NEGLIGIBLE = 1e-8
@@ -153,3 +155,25 @@ def borrower_explorer(attr: DataFrame, predictions: DataFrame,
             .join(top, "borrower_id", "left")
             .select("borrower_id", "label", "prob_hybrid", "prob_logreg",
                     *[f"reliable_{m}" for m in explained_models], *[f"driver_{m}" for m in explained_models]))
+
+
+def explanation_documents(attr: DataFrame, predictions: DataFrame) -> DataFrame:
+    """One explanation for the loan officer per model and borrower with reliable attributions.
+
+    Gives the predicted risk and its band, the top drivers each with a sentence, and a summary. Without a stored score, band and summary are NULL.
+    """
+    reliable = attr.groupBy("model", "borrower_id").agg(F.bool_and(F.abs("convergence_delta") < RELIABLE_DELTA).alias("ok")).where("ok").drop("ok")
+    sentence = F.concat("driver", F.lit(" "), "direction", F.lit(" the predicted default risk for this borrower."))
+    item = F.struct("rank", F.col("driver").alias("feature"), "value", "attribution", sentence.alias("plain_language"))
+    drivers = top_drivers(attr).groupBy("model", "borrower_id").agg(F.array_sort(F.collect_list(item)).alias("items"))
+    risk = predictions.where(F.col("config") == "baseline").select("model", "borrower_id", F.col("probability").alias("predicted_default_risk"))
+    rows = drivers.join(reliable, ["model", "borrower_id"]).join(risk, ["model", "borrower_id"], "left").withColumn("risk_band", risk_band(F.col("predicted_default_risk")))
+    # As a decimal, the score is the number that was stored, so halves are rounded up as written.
+    percent = F.round(F.col("predicted_default_risk").cast("string").cast("decimal(38,18)") * 100, 1).cast("decimal(5,1)").cast("string")
+    first = F.array_join(F.transform(F.slice("items", 1, 3), lambda i: i["plain_language"]), "; ")
+    return rows.select(
+        "model", "borrower_id", "predicted_default_risk", "risk_band",
+        F.transform("items", lambda i: F.struct(i["feature"].alias("feature"), i["value"].alias("value"), i["attribution"].alias("attribution"),
+                                                i["plain_language"].alias("plain_language"))).alias("main_drivers"),
+        F.concat(F.lit("The borrower has a "), "risk_band", F.lit(" predicted default risk ("), percent, F.lit("%). Main model drivers: "), first,
+                 F.lit(".")).alias("loan_officer_summary"))

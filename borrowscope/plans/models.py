@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from borrowscope.operators import datasets as D
 from borrowscope.operators import evaluation as E
+from borrowscope.operators import explain as X
 from borrowscope.operators import logistic as L
 from borrowscope.operators import models as M
 from borrowscope.operators.neighbours import smote_for_fold
@@ -91,7 +92,9 @@ def _trained_hybrid(spark, base_dir, config=None):
     matrix, folds = _matrix_and_folds(spark, base_dir)
     early_stop = D.early_stop_slice(folds, config.k)
     data = materialise(spark, R.prepare_input(matrix, folds, early_stop, config.k, config.log_inputs), "hybrid-input").persist()
-    return data, R.train_fold_models(data, config)
+    model = R.train_fold_models(data, config)
+    data.unpersist()
+    return data, model
 
 
 def hybrid_sequence_model_oof(spark, base_dir) -> DataFrame:
@@ -118,6 +121,24 @@ def branch_ablation_shares(spark, base_dir) -> DataFrame:
     return R.branch_shares(R.score_held_out(data, model, R.branch_means(data)))
 
 
+def held_out_attributions(spark, base_dir, output_path: str | None = None) -> DataFrame:
+    """Integrated gradients of the hybrid network for every borrower, by the fold model that held it out.
+
+    Writes ``attributions`` and, from them, ``reliability`` (explained, reliable and discarded borrowers), ``importance``, ``by_month``
+    and ``drivers`` (the top five of each reliable explanation) under the output folder.
+    """
+    from borrowscope.operators.network_attributions import held_out_attributions as explain
+    data, model = _trained_hybrid(spark, base_dir)
+    out = output_path or scratch_path(spark, "held-out-attributions")
+    explain(data, model).write.mode("overwrite").parquet(f"{out}/attributions")
+    rows = spark.read.parquet(f"{out}/attributions")
+    named = rows.withColumn("model", F.lit("hybrid_lstm"))
+    for name, report in (("reliability", X.attribution_reliability(named)), ("importance", X.feature_importance(named)),
+                         ("by_month", X.attribution_by_month(named)), ("drivers", X.top_drivers(named.where("reliable")))):
+        report.write.mode("overwrite").parquet(f"{out}/{name}")
+    return rows.drop("value")
+
+
 def stream_ablation(spark, base_dir) -> DataFrame:
     """Pooled metrics of logistic models on static-only, temporal-only and both streams."""
     matrix, folds = _matrix_and_folds(spark, base_dir)

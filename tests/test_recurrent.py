@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from borrowscope.operators import network_attributions as N
 from borrowscope.operators import recurrent as R
 from borrowscope.operators.datasets import STATIC_FEATURES
 
@@ -138,3 +139,43 @@ def test_branch_shares_constant_ablation_counts_as_full_impact(spark):
     expect = 1 - np.corrcoef([0.2, 0.6, 0.4, 0.9], [0.25, 0.55, 0.45, 0.7])[0, 1]
     assert abs(pooled.loc["sequence", "impact"] - expect) < 1e-12
     assert abs(pooled.share.sum() - 1.0) < 1e-12
+
+
+def test_input_gradients_match_finite_differences():
+    arch = R.Architecture(seq_len=4, hidden=4, static_hidden=3, head_hidden=5)
+    rng = np.random.default_rng(2)
+    flat = arch.init(1) + rng.normal(0, 0.3, arch.size)
+    seq, static = rng.normal(size=(6, 4, arch.seq_features)), rng.normal(size=(6, arch.static_features))
+    by_seq, by_static = N.input_gradients(arch, flat, R.forward(arch, flat, seq, static)[1], np.ones(6))
+    for inputs, gradient in ((seq, by_seq), (static, by_static)):
+        for at in np.ndindex(inputs.shape[1:]):
+            own = (slice(None), *at)
+            inputs[own] += 1e-6
+            up = R.forward(arch, flat, seq, static)[0]
+            inputs[own] -= 2e-6
+            down = R.forward(arch, flat, seq, static)[0]
+            inputs[own] += 1e-6
+            assert np.allclose((up - down) / 2e-6, gradient[own], atol=1e-6)
+
+
+def test_held_out_attributions(spark, tiny_dir, tmp_path):
+    from borrowscope.plans import models as P
+    rows = P.held_out_attributions(spark, tiny_dir, str(tmp_path)).toPandas()
+    assert (rows.groupby("borrower_id").size() == 64).all() and not rows.duplicated(["borrower_id", "stream", "step", "feature"]).any()
+    per = rows.groupby("borrower_id").agg({"attribution": "sum", "probability": ["min", "max"], "baseline_probability": "first", "convergence_delta": "first", "fold": "first"})
+    per.columns = ["total", "low", "high", "baseline", "delta", "fold"]
+    assert (per.low == per.high).all() and np.allclose(per.total - (per.high - per.baseline), per.delta)
+    # Fifty steps miss little of a smooth network's change.
+    assert per.delta.abs().median() < 0.01
+    assert (per.groupby("fold").baseline.nunique() == 1).all()
+    reports = {n: spark.read.parquet(f"{tmp_path}/{n}").toPandas() for n in ("reliability", "importance", "by_month", "drivers")}
+    assert reports["reliability"].computed[0] == len(per) and len(reports["importance"]) == 9
+    assert set(reports["by_month"].step) == set(range(12)) and reports["drivers"].groupby("borrower_id").size().max() == 5
+
+
+def test_an_input_at_its_baseline_gets_nothing(spark):
+    data, pdf = _small_input(spark)
+    data = data.withColumn(STATIC_FEATURES[0], F.lit(3.0))
+    model = R.train_fold_models(data, R.TrainingConfig(k=3, max_steps=3))
+    rows = N.held_out_attributions(data, model).where(F.col("feature") == STATIC_FEATURES[0]).toPandas()
+    assert len(rows) == len(pdf) and (rows.attribution == 0).all()
