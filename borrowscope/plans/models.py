@@ -10,6 +10,7 @@ from borrowscope.operators import evaluation as E
 from borrowscope.operators import explain as X
 from borrowscope.operators import logistic as L
 from borrowscope.operators import models as M
+from borrowscope.operators.boosting import boost_folds, split_importances
 from borrowscope.operators.neighbours import smote_for_fold
 from borrowscope.plans import datasets as Pd
 from borrowscope.session import materialise, scratch_path
@@ -65,11 +66,19 @@ def logistic_grid_search(spark, base_dir, k: int = 5) -> DataFrame:
     return (grid.join(per_setting, grid.setting == per_setting.config).drop("config").withColumn("rank", F.row_number().over(best)))
 
 
+def _boosted_trees(spark, base_dir) -> tuple[DataFrame, DataFrame]:
+    rows = materialise(spark, _training_rows(*_matrix_and_folds(spark, base_dir)), "boosting-rows")
+    return boost_folds(spark, rows, M.ALL_COLUMNS)
+
+
 def boosted_trees_oof(spark, base_dir) -> DataFrame:
-    """Out-of-fold probabilities of gradient-boosted trees with scaled positive weight."""
-    matrix, folds = _matrix_and_folds(spark, base_dir)
-    preds, _ = M.out_of_fold(matrix, folds, M.ALL_COLUMNS, M.Learner("gbt", kind="gbt", weighting="scale_pos"))
-    return preds
+    """Out-of-fold probabilities of 300 boosted trees of depth 4 with scaled positive weight."""
+    return _boosted_trees(spark, base_dir)[0]
+
+
+def boosted_tree_importances(spark, base_dir) -> DataFrame:
+    """How much the splits on each feature reduced the loss of the boosted trees, by fold and on average."""
+    return split_importances(_boosted_trees(spark, base_dir)[1], M.ALL_COLUMNS)
 
 
 def random_forest_oof(spark, base_dir) -> DataFrame:
