@@ -6,7 +6,9 @@ exceeds the distance between a and b. A first pass compares each vector with
 the vectors next to it in projection order, which bounds its k-th neighbour
 distance d(a) from above; a second pass compares a only with vectors whose
 projection lies within d(a) of its own (a band join on projection cells).
-The result is exact; the pruning is as good as the projection spreads the data.
+Cells are cut at quantiles, so a far vector meets every cell once instead of stretching them, and
+equal vectors are compared as one, so a large group of them costs no pairs. The result is exact; the pruning is as good as
+the projection spreads the data.
 """
 
 from __future__ import annotations
@@ -34,7 +36,12 @@ def _projection(vectors: DataFrame, dim: int) -> DataFrame:
     return vectors.withColumn("p", proj)
 
 
-def exact_knn(vectors: DataFrame, k: int, block: int = 64) -> DataFrame:
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "nid"))
+    return pairs.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= k)
+
+
+def exact_knn(vectors: DataFrame, k: int, block: int = 64, cells: int = 256) -> DataFrame:
     """(id, neighbour_rank, neighbour_id, distance) for the k nearest other vectors.
 
     vectors: (id string, v array<double>), one row per id.
@@ -42,8 +49,11 @@ def exact_knn(vectors: DataFrame, k: int, block: int = 64) -> DataFrame:
     first = vectors.select("v").first()
     if first is None:
         return vectors.sparkSession.createDataFrame([], "id string, neighbour_rank int, neighbour_id string, distance double")
-    dim = len(first.v)
-    pts = _projection(vectors, dim)
+    # Adding zero makes -0.0 equal 0.0 as a key.
+    vectors = vectors.select("id", F.transform("v", lambda x: x + F.lit(0.0)).alias("v"))
+    # Of equal vectors, only the first k + 1 ids can be anyone's neighbours.
+    copies = vectors.withColumn("copy", F.row_number().over(Window.partitionBy("v").orderBy("id"))).where(F.col("copy") <= k + 1)
+    pts = _projection(copies.where("copy = 1").drop("copy"), len(first.v))
     b = max(block, k + 1)
     ranked = running_counts(pts, [], "p", None, tiebreak=("id",)).withColumn("blk", F.floor(F.col("before") / b))
     a = ranked.select("id", "v", "p", F.explode(F.array(F.col("blk") - 1, F.col("blk"), F.col("blk") + 1)).alias("blk"))
@@ -51,22 +61,23 @@ def exact_knn(vectors: DataFrame, k: int, block: int = 64) -> DataFrame:
     cand = cand.select(F.col("a.id").alias("id"), _distance(F.col("a.v"), F.col("c.v")).alias("d"))
     kth = (cand.groupBy("id").agg(F.sort_array(F.collect_list("d")).alias("ds"))
            .select("id", F.element_at("ds", F.least(F.lit(k), F.size("ds"))).alias("radius")))
-    pts = pts.join(kth, "id", "left")
-    h = pts.agg(F.percentile_approx("radius", 0.5).alias("h"), F.min("p").alias("pmin")).first()
-    width = h.h if h.h and h.h > 0 else 1.0
+    # Projections are rounded in proportion to the largest of them.
+    most = pts.agg(F.max(F.abs("p"))).first()[0]
+    pts = pts.join(kth, "id", "left").withColumn("radius", F.coalesce("radius", F.lit(0.0)) * (1 + 1e-9) + F.lit(most * 1e-12))
+    cuts = F.array(*map(F.lit, sorted(set(pts.approxQuantile("p", [i / cells for i in range(1, cells)], 0.1 / cells)))))
 
     def cell(x: Column) -> Column:
-        return F.floor((x - F.lit(h.pmin)) / F.lit(width))
+        return F.size(F.filter(cuts, lambda cut: cut <= x))
 
-    cells = pts.select("id", "v", "p", "radius",
+    reach = pts.select("id", "v", "p", "radius",
                        F.explode(F.sequence(cell(F.col("p") - F.col("radius")), cell(F.col("p") + F.col("radius")))).alias("cell"))
-    others = pts.select(F.col("id").alias("nid"), F.col("v").alias("nv"), F.col("p").alias("np"), cell(F.col("p")).alias("cell"))
-    pairs = (cells.join(others, "cell").where((F.col("id") != F.col("nid")) & (F.abs(F.col("p") - F.col("np")) <= F.col("radius")))
-             .select("id", "nid", _distance(F.col("v"), F.col("nv")).alias("distance")))
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "nid"))
-    return (pairs.withColumn("neighbour_rank", rank)
-            .where(F.col("neighbour_rank") <= k)
-            .select("id", F.col("neighbour_rank").cast("int"), F.col("nid").alias("neighbour_id"), "distance"))
+    others = pts.select(F.col("id").alias("other"), F.col("v").alias("nv"), F.col("p").alias("np"), cell(F.col("p")).alias("cell"))
+    near = (reach.join(others, "cell").where(F.abs(F.col("p") - F.col("np")) <= F.col("radius"))
+            .select("id", "v", F.col("nv"), _distance(F.col("v"), F.col("nv")).alias("distance")))
+    named = near.join(copies.select(F.col("v").alias("nv"), F.col("id").alias("nid")), "nv")
+    shared = _nearest(named.select("id", "v", "nid", "distance"), k + 1).select("v", "nid", "distance")
+    own = vectors.join(shared, "v").where(F.col("id") != F.col("nid"))
+    return _nearest(own, k).select("id", F.col("neighbour_rank").cast("int"), F.col("nid").alias("neighbour_id"), "distance")
 
 
 def approx_knn(vectors: DataFrame, k: int, bucket_length: float = 2.0, tables: int = 8, seed: int = 42) -> DataFrame:

@@ -53,6 +53,30 @@ def test_exact_knn_matches_brute_force(spark):
         assert np.allclose(mine.distance, [x for x, _ in want])
 
 
+@pytest.mark.parametrize("shape", ["far", "alike", "line"])
+def test_exact_knn_on_uneven_vectors(spark, shape):
+    """One vector far from all others, half of all vectors alike, and vectors that differ in a single place."""
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(80, 4))
+    if shape == "far":
+        vectors[11] = 1e10
+    elif shape == "alike":
+        vectors[:40] = vectors[0]
+    else:
+        vectors[:, 1:] = 0.0
+    ids = [f"b{i:02d}" for i in range(80)]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, vectors)], "id string, v array<double>")
+    got = exact_knn(df, 5, block=8, cells=16).orderBy("id", "neighbour_rank").collect()
+    assert len(got) == 400
+    for i, own in enumerate(ids):
+        distance = np.sqrt(((vectors - vectors[i]) ** 2).sum(axis=1))
+        want = sorted((d, other) for d, other in zip(distance, ids) if other != own)[:5]
+        mine = got[5 * i:5 * i + 5]
+        assert np.allclose([r["distance"] for r in mine], [d for d, _ in want])
+        if shape != "far" or i != 11:
+            assert [r["neighbour_id"] for r in mine] == [other for _, other in want]
+
+
 def test_knn_minority_neighbours_query(spark, sf_dir):
     out = P.knn_minority_neighbours(spark, sf_dir).toPandas()
     assert (out.borrower_id != out.neighbour_id).all()
