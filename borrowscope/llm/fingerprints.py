@@ -10,11 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from borrowscope.session import materialise
-
 #: Anchor codes in a fingerprint, of eight hexadecimal digits each.
 CODES = 64
 
@@ -40,7 +38,8 @@ def _runs(pairs: Column, chosen: Callable[[Column, Column], Column]) -> Column:
 
 def _anchors(text: Column, chosen: Callable[[Column, Column], Column]) -> Column:
     def of(words: Column) -> Column:
-        pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
+        more = F.greatest(F.size(words) - 1, F.lit(0))
+        pairs = F.zip_with(F.slice(words, 1, more), F.slice(words, 2, more), lambda a, b: F.xxhash64(a, b))
         whole = F.array(chosen(F.xxhash64(F.array_join(words, " ")).bitwiseAND(F.lit(0xFFFFFFFF)), F.lit(0)))
         return (F.when(F.size(words) >= 4, _let(pairs, lambda p: _runs(p, chosen)))
                 .when(F.size(words) > 0, whole).otherwise(F.slice(whole, 1, 0)))
@@ -55,10 +54,13 @@ def syncmers(text: Column) -> Column:
     return F.array_compact(_anchors(text, lambda code, i: F.struct(i.alias("position"), code.alias("code"))))
 
 
+def _shortened(codes: Column) -> Column:
+    return F.array_join(F.transform(F.slice(F.sort_array(F.array_distinct(codes)), 1, CODES), lambda c: F.lpad(F.hex(c), 8, "0")), "")
+
+
 def fingerprint(text: Column) -> Column:
     """The smallest distinct anchor codes, ascending, as one string; empty without words."""
-    codes = F.array_compact(F.array_distinct(_anchors(text, lambda code, i: code)))
-    return F.array_join(F.transform(F.slice(F.sort_array(codes), 1, CODES), lambda c: F.lpad(F.hex(c), 8, "0")), "")
+    return _shortened(F.array_compact(_anchors(text, lambda code, i: code)))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -71,46 +73,56 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, F.lit(1.0)).when((a == "") | (b == ""), F.lit(0.0)).otherwise(_let(F.array(codes(a), codes(b)), compare))
 
 
-def _successors(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """(doc_id, next_id, need): the next larger doc_id, after the last the first, and a quarter of the text's length."""
-    ids = documents.where("doc_id is not null").groupBy("doc_id").agg((F.max(F.length("text")) / 4).cast("int").alias("need"))
-    ids = ids.repartitionByRange("doc_id").withColumn("cell", F.spark_partition_id())
-    ids = materialise(spark, ids, "document-order")
-    # The next document of a cell's last one is the next cell's first one.
-    edges = ids.groupBy("cell").agg(F.min("doc_id").alias("low"))
-    lowest = F.min("low").over(Window.partitionBy())
-    edges = edges.select("cell", F.coalesce(F.lead("low").over(Window.orderBy("cell")), lowest).alias("beyond"))
-    follows = F.lead("doc_id").over(Window.partitionBy("cell").orderBy("doc_id"))
-    return ids.withColumn("next", follows).join(edges, "cell").select(
-        "doc_id", F.coalesce("next", "beyond").alias("next_id"), F.coalesce("need", F.lit(0)).alias("need"))
+def common_share(a: Column, b: Column) -> Column:
+    """Share of distinct anchor codes that two lists have in common: 1 if both have none, 0 if only one has."""
+    union = F.size(F.array_union(a, b))
+    return F.when(union == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / F.greatest(union, F.lit(1)))
 
 
-def fingerprint_edits(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def _with_next(documents: DataFrame) -> DataFrame:
+    """Add ``next_text``, the text of the next larger doc_id; the first document follows the last one.
+
+    Documents are dealt into ranges of doc_id, so that each text moves once and meets its next one there. Only the first text of each range
+    is also needed by the range before it.
+    """
+    cells = 3 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = F.array(*map(F.lit, sorted(set(documents.approxQuantile("doc_id", [i / cells for i in range(1, cells)], 0.1 / cells)))))
+    placed = documents.withColumn("cell", F.size(F.filter(cuts, lambda cut: cut <= F.col("doc_id"))))
+    down = Window.partitionBy("cell").orderBy(F.desc("doc_id"), F.desc("text"))
+    is_first = ~F.lead("doc_id").over(down).eqNullSafe(F.col("doc_id"))
+    above = F.last(F.when(F.col("is_first"), F.col("text")), ignorenulls=True).over(down.rowsBetween(Window.unboundedPreceding, -1))
+    inside = placed.withColumn("is_first", is_first).withColumn("above", above)
+
+    firsts = placed.groupBy("cell").agg(F.min(F.struct("doc_id", "text"))["text"].alias("text"))
+    # One row per range: a small table.
+    in_order = Window.orderBy("cell")
+    beyond = F.coalesce(F.lead("text").over(in_order), F.first("text").over(in_order))
+    firsts = firsts.select(F.col("cell").alias("own_cell"), beyond.alias("beyond"))
+    return inside.join(firsts, inside.cell == firsts.own_cell).select("doc_id", "text", F.coalesce("above", "beyond").alias("next_text"))
+
+
+def fingerprint_edits(documents: DataFrame) -> DataFrame:
     """Fingerprints of all texts and of their edited forms, and how alike they are.
 
     The edited form has the last quarter of the characters replaced by as many
     of the next document's first ones, in order of doc_id. Returns doc_id,
     n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited (to the
-    edited form) and near_next (to the next document). NULL texts are empty. Of
+    edited form), near_next (to the next document) and ``anchors``, all anchors of the text with their positions. Both shares
+    are those of all anchors. NULL texts are empty. Of
     rows that share a doc_id, the smallest text stands for it as a next one. A
     row without doc_id has no next document: its last quarter is cut off and
-    near_next is 0. Other columns are ignored.
+    near_next is 0. Other columns are ignored. An empty table gives an empty result.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = materialise(spark, _successors(spark, texts), "document-order")
-    asked = order.select(F.col("doc_id").alias("for_id"), F.col("next_id").alias("doc_id"), "need")
-    heads = texts.join(asked, "doc_id").groupBy("for_id").agg(F.min(F.expr("substring(text, 1, need)")).alias("head"))
-    size = F.length("text")
-    cut = F.floor(size / 4).cast("int")
-    edited = F.concat(F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 4) as int))"),
-                      F.coalesce(F.substring("head", F.lit(1), cut), F.lit("")))
-    rows = texts.join(heads, texts.doc_id == heads.for_id, "left").select("doc_id", "text", edited.alias("edited"))
-    prints = materialise(spark, rows.select(
-        "doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint(F.col("text")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint")), "fingerprints")
-    nexts = (prints.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("fingerprint").alias("next_fingerprint"))
-             .join(order.select("next_id", F.col("doc_id").alias("for_id")), "next_id").drop("next_id"))
-    return prints.join(nexts, prints.doc_id == nexts.for_id, "left").select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        F.coalesce(likeness(F.col("fingerprint"), F.col("next_fingerprint")), F.lit(0.0)).alias("near_next"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    alone = texts.where("doc_id is null").withColumn("next_text", F.lit(None).cast("string"))
+    rows = _with_next(texts.where("doc_id is not null")).union(alone)
+    head = F.coalesce(F.expr("substring(next_text, 1, cast(floor(length(text) / 4) as int))"), F.lit(""))
+    edited = F.concat(F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 4) as int))"), head)
+    rows = rows.withColumn("edited", edited).select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), syncmers(F.col("text")).alias("anchors"),
+        syncmers(F.col("edited"))["code"].alias("edited_codes"), F.when(F.col("next_text").isNotNull(), syncmers(F.col("next_text"))["code"]).alias("next_codes"))
+    own = F.col("anchors.code")
+    return rows.select(
+        "doc_id", "n_chars", "edited_sha256", _shortened(own).alias("fingerprint"), _shortened(F.col("edited_codes")).alias("edited_fingerprint"),
+        common_share(own, F.col("edited_codes")).alias("near_edited"),
+        F.coalesce(common_share(own, F.col("next_codes")), F.lit(0.0)).alias("near_next"), "anchors")

@@ -63,7 +63,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint every document and its form with a replaced last quarter, and compare them."""
-    return fingerprint_edits(spark, read_table(spark, sf_dir, "documents"))
+    return fingerprint_edits(read_table(spark, sf_dir, "documents"))
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Operators over documents, against brute force on small made-up rows."""
 
+import hashlib
 import random
+import re
+import struct
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from borrowscope.llm import shingles
 from borrowscope.llm.fingerprints import fingerprint, fingerprint_edits, likeness
@@ -131,18 +135,42 @@ def test_mix_meets_its_targets(spark, rows):
     assert mix_sources(spark, documents.limit(0))[1].count() == 0
 
 
+def brute_anchors(text):
+    """(position, code) of all anchors, with the hash chained over strings and then over the two numbers."""
+    signed = lambda h: h - (1 << 64) if h >> 63 else h
+    found = [w.encode() for w in re.split("[ \t-\r]+", text) if w]
+    if 0 < len(found) < 4:
+        return [(0, xxh64_intdigest(b" ".join(found), 42) & 0xFFFFFFFF)]
+    pairs = [signed(xxh64_intdigest(b, xxh64_intdigest(a, 42))) for a, b in zip(found, found[1:])]
+    return [(i, xxh64_intdigest(struct.pack("<q", z), xxh64_intdigest(struct.pack("<q", x), 42)) & 0xFFFFFFFF)
+            for i, (x, y, z) in enumerate(zip(pairs, pairs[1:], pairs[2:])) if y >= min(x, z)]
+
+
 def test_fingerprints(spark, rows):
-    out = fingerprint_edits(spark, spark.createDataFrame(rows, SCHEMA)).collect()
-    assert len(out) == len(rows)
-    texts = {r[0]: r[1] for r in rows}
-    by_text = {}
+    out = fingerprint_edits(spark.createDataFrame(rows, SCHEMA).repartition(7)).collect()
+    texts = {}
+    for i, text, *_ in rows:
+        texts.setdefault(i, []).append(text or "")
+    ids = sorted(i for i in texts if i is not None)
+    after = {i: min(texts[n]) for i, n in zip(ids, ids[1:] + ids[:1])}
+    share = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
+    left = sorted(((i is not None, i or 0), len(t)) for i, own in texts.items() for t in own)
+    assert sorted(((r["doc_id"] is not None, r["doc_id"] or 0), r["n_chars"]) for r in out) == left
     for r in out:
-        assert by_text.setdefault((texts[r["doc_id"]] or "").strip(), r["fingerprint"]) == r["fingerprint"]
-        assert 0 <= r["near_edited"] <= 1 and 0 <= r["near_next"] <= 1
-    long = [r for r in out if len((texts[r["doc_id"]] or "").split()) >= 150 and r["doc_id"] < 60]
-    assert min(r["near_edited"] for r in long) > 0.35 > max(r["near_next"] for r in long)
+        text = next(t for t in texts[r["doc_id"]] if len(t) == r["n_chars"])
+        following = after.get(r["doc_id"])
+        cut = len(text) // 4
+        edited = text[:len(text) - cut] + (following or "")[:cut]
+        assert r["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        own, changed, beyond = ({c for _, c in brute_anchors(t or "")} for t in (text, edited, following))
+        assert [tuple(a) for a in r["anchors"]] == brute_anchors(text)
+        assert r["fingerprint"] == "".join(f"{c:08X}" for c in sorted(own)[:64])
+        assert r["edited_fingerprint"] == "".join(f"{c:08X}" for c in sorted(changed)[:64])
+        assert r["near_edited"] == pytest.approx(share(own, changed))
+        assert r["near_next"] == pytest.approx(0.0 if following is None else share(own, beyond))
     pair = spark.createDataFrame([("one two three four five six", "zero one two three four five six")], "a string, b string")
     assert pair.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).first()[0] > 0.5
+    assert fingerprint_edits(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
 def test_scores(spark, rows):
