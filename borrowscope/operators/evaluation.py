@@ -300,3 +300,12 @@ def risk_bands(predictions: DataFrame, keys=GROUP) -> DataFrame:
                                   [F.col(f"r.{k}") == F.col(f"c.{k}") for k in keys]
                                   + [F.col("r.band").eqNullSafe(F.col("c.band"))], "inner")
     return joined.select(*[F.col(f"r.{k}") for k in keys], "r.borrower_id", "r.probability", "r.band", "c.band_count")
+
+
+def fold_calibration(predictions: DataFrame, keys=GROUP) -> DataFrame:
+    """Ten bins of scores per fold with their mean score and default rate; a score at a cut belongs to the upper bin."""
+    cuts = F.array(*(F.lit(i / 10) for i in range(1, 10)))
+    rows = scored(predictions).withColumn("bin", F.size(F.filter(cuts, lambda cut: cut <= F.col("probability"))))
+    return rows.groupBy(*keys, "fold", "bin").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("positives"), F.avg("probability").alias("mean_score"),
+        F.avg((F.col("label") == 1).cast("double")).alias("default_rate"))

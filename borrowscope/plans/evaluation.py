@@ -88,6 +88,11 @@ def fold_summary(spark, base_dir) -> DataFrame:
     return E.fold_summary(_preds(spark, base_dir))
 
 
+def fold_calibration(spark, base_dir) -> DataFrame:
+    """Reliability curve of every fold: mean score against the observed default rate in ten bins."""
+    return E.fold_calibration(_preds(spark, base_dir))
+
+
 def val_to_test_threshold(spark, base_dir, val_fold: int = 3, test_fold: int = 4) -> DataFrame:
     """Best-F1 threshold from the validation fold applied to the test fold."""
     return E.val_to_test_threshold(_preds(spark, base_dir), val_fold, test_fold)
@@ -295,3 +300,10 @@ r AS (SELECT *, (tp + tn) / n AS accuracy, CASE WHEN tp + fp = 0 THEN 0.0 ELSE t
 SELECT model, config, threshold, n AS n_test, accuracy, precision, recall,
   CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM r
 """
+
+FOLD_CALIBRATION_SQL = """
+SELECT model, config, fold, CAST(len(list_filter([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[], lambda c: c <= probability)) AS INT) AS bin,
+  CAST(count(*) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE label = 1) AS BIGINT) AS positives, avg(probability) AS mean_score,
+  count(*) FILTER (WHERE label = 1) / count(*) AS default_rate
+FROM fold_predictions WHERE probability IS NOT NULL GROUP BY ALL
+"""

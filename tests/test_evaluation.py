@@ -21,6 +21,7 @@ CASES = [
     (P.lift_over_random, P.LIFT_OVER_RANDOM_SQL, G),
     (P.classification_report, P.CLASSIFICATION_REPORT_SQL, G + ["row_label"]),
     (P.fold_summary, P.FOLD_SUMMARY_SQL, G + ["fold"]),
+    (P.fold_calibration, P.FOLD_CALIBRATION_SQL, G + ["fold", "bin"]),
     (P.best_true_positive, P.BEST_TRUE_POSITIVE_SQL, G),
     (P.extreme_risk_borrowers, P.EXTREME_RISK_BORROWERS_SQL, G + ["group_name", "rank"]),
     (P.risk_bands, P.RISK_BANDS_SQL, G + ["borrower_id"]),
