@@ -116,6 +116,25 @@ def test_a_passage_goes_whichever_earlier_document_holds_it(spark):
     assert {r["doc_id"]: r["removed_words"] for r in out} == {0: 0, 1: 0, 2: 0, 3: 60, 4: 250}
 
 
+def test_every_repeated_window_goes(spark):
+    rng = random.Random(12)
+    shared = [rng.choices("abcdefghij", k=rng.randint(5, 40)) for _ in range(12)]  # made-up words
+    texts = []
+    for _ in range(150):
+        parts = [rng.choice(shared) if rng.random() < 0.7 else rng.choices("abcdefghijklmnop", k=9) for _ in range(rng.randint(0, 8))]
+        texts.append([w for part in parts for w in part[rng.randint(0, 2):]])
+    texts += [["a", "b", "c"] * 40, ["x"] + ["a", "b", "c"] * 40, texts[70] * 3, texts[70] * 3]
+    out = remove_repeated_passages(spark, spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string").repartition(5), 12)
+    out, first = {r["doc_id"]: r for r in out.collect()}, {}
+    for i, text in enumerate(texts):
+        repeated = set()
+        for k in range(len(text) - 11):
+            doc, word = first.setdefault(tuple(text[k:k + 12]), (i, k))
+            if doc != i or k >= word + 12:
+                repeated |= set(range(k, k + 12))
+        assert (out[i]["text"].split(), out[i]["removed_words"]) == ([w for k, w in enumerate(text) if k not in repeated], len(repeated))
+
+
 def test_mix_meets_its_targets(spark, rows):
     documents = spark.createDataFrame(rows, SCHEMA)
     schedule, taken = mix_sources(spark, documents, block_words=16)
