@@ -78,7 +78,8 @@ def mix_sources(spark: SparkSession, documents: DataFrame, weights: tuple[float,
     ``schedule`` has a row for each part of a document in each block: position
     (ascending, with gaps), source, doc_id, row_key, first_word and words.
     ``taken`` has a row for each document: doc_id, row_key, source, size,
-    source_size, target, taken (its words in the schedule, repeats counted).
+    source_size, target, taken (its words in the schedule, repeats counted) and
+    positions (those of its blocks in the schedule, ascending).
     Texts without words or NULL take no part and have taken 0. Repeated rows
     count each. Other columns are ignored. Reruns give the same schedule.
     """
@@ -120,24 +121,32 @@ def mix_sources(spark: SparkSession, documents: DataFrame, weights: tuple[float,
     end = F.least(F.col("before") + F.col("size"), F.col("block") * block_words + F.least(F.lit(block_words), F.col("left")))
     schedule = (parts.join(slot, ["number", "block"]).withColumn("start", start).withColumn("words", end - start).where("words > 0")
                 .select("position", "number", "source", "doc_id", "row_key", "before", (F.col("start") - F.col("before")).alias("first_word"), "words"))
-    taken = schedule.groupBy("number", "before").agg(F.sum("words").alias("taken"))
+    taken = schedule.groupBy("number", "before").agg(F.sum("words").alias("taken"), F.array_sort(F.collect_set("position")).alias("positions"))
     taken = (placed.join(taken.withColumn("full", F.lit(True)), (placed.number == taken.number) & (placed.before == taken.before)
                          & (placed.size > 0), "left")
-             .select("doc_id", "row_key", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+             .select("doc_id", "row_key", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+                     F.coalesce("positions", F.array().cast("array<long>")).alias("positions")))
     return schedule.drop("number", "before"), taken
 
 
 def take_mix(spark: SparkSession, documents: DataFrame, **options) -> DataFrame:
     """The documents as the mix takes them: absent, whole, repeated, or cut after its last taken word.
 
-    All columns stay. Rows that repeat each other take equal parts.
+    Rows come in the order of the schedule, so every stretch of the result has nearly the
+    target shares; copies of a document stand where their blocks do. White space up to the
+    cut stays as it is. All columns stay, whatever their names. Rows that repeat each other take equal parts.
     """
     _, taken = mix_sources(spark, documents, **options)
-    taken = (taken.where("taken > 0").groupBy(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"))
-             .agg(F.max("size").alias("_size"), F.ceil(F.avg("taken")).alias("_taken")))
-    rows = documents.withColumn("_row_key", _row_key())
-    rows = rows.join(taken, rows.doc_id.eqNullSafe(taken._id) & (rows._row_key == taken._key))
-    rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.expr("(_taken - 1) div _size"))))
-    left = F.col("_taken") - F.col("_copy") * F.col("_size")
-    start = F.array_join(F.slice(F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+"), 1, left.cast("int")), " ")
-    return rows.withColumn("text", F.when(left >= F.col("_size"), F.col("text")).otherwise(start)).select(*documents.columns)
+    taken = (taken.where("taken > 0").groupBy("doc_id", "row_key")
+             .agg(F.max("size").alias("size"), F.ceil(F.avg("taken")).alias("taken"), F.min("positions").alias("positions")))
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), _row_key().alias("key"))
+    rows = rows.join(taken, F.col("row_id").eqNullSafe(taken.doc_id) & (F.col("key") == taken.row_key))
+    copies = F.expr("(taken - 1) div size + 1")
+    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)))
+    place = F.get("positions", F.floor(F.col("copy") * F.size("positions") / copies).cast("int"))
+    left = F.col("taken") - F.col("copy") * F.col("size")
+    # Pieces end where a word does.
+    pieces = F.split(F.col("row.text"), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    text = F.when(left >= F.col("size"), F.col("row.text")).otherwise(F.array_join(F.slice(pieces, 1, left.cast("int")), ""))
+    return (rows.select(F.col("row").withField("text", text).alias("row"), place.alias("place"), "key")
+            .orderBy("place", "key").select("row.*"))

@@ -33,9 +33,9 @@ def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Words that a mix of 1.5 times the corpus takes of each document, by source weights."""
+    """Words that a mix of 1.5 times the corpus takes of each document by source weights, and where they stand in it."""
     _, taken = mix_sources(spark, read_table(spark, sf_dir, "documents"))
-    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

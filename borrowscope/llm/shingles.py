@@ -120,6 +120,8 @@ def _frequency_table(profile: DataFrame) -> np.ndarray:
     """Frequencies of shingles by hash bucket over all documents."""
     parts = (profile.where("part is not null").select("part", "counts").repartition(_PARTS, "part")
              .mapInArrow(_sum_parts, "part int, counts binary").collect())
+    if not parts:
+        return np.zeros(_LEAST_BUCKETS, np.uint32)
     return np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in sorted(parts, key=lambda r: r["part"])])
 
 

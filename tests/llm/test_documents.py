@@ -17,7 +17,7 @@ from borrowscope.llm.mixing import mix_sources, take_mix
 from borrowscope.llm.scoring import score_documents
 from borrowscope.llm.shingles import near_duplicate_groups
 from borrowscope.llm.substrings import remove_repeated_passages
-from corpus_pipeline import keep_one_of_each_group
+from corpus_pipeline import STAGES, keep_one_of_each_group
 
 SCHEMA = "doc_id long, text string, source string, removed_words string"
 
@@ -152,6 +152,36 @@ def test_mix_meets_its_targets(spark, rows):
     assert mixed.columns == documents.columns
     assert abs(sum(len(r["text"].split()) for r in mixed.collect()) - out["taken"].sum()) <= 2
     assert mix_sources(spark, documents.limit(0))[1].count() == 0
+    positions = {(r["position"], r["doc_id"]) for r in schedule.collect()}
+    assert {(p, r.doc_id) for r in taken.collect() for p in r["positions"]} == positions
+
+
+def test_the_mix_is_in_schedule_order_and_keeps_white_space(spark):
+    text = lambda i: f" \n{i} " + "\tw  w\n" * 50
+    rows = [(i, text(i), "ab"[i % 2], 1, 2, 3) for i in range(200)]  # made-up texts
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, size int, copy int, `row` int")
+    mixed = take_mix(spark, documents, weights=(3.0, 1.0), volume=0.6, block_words=101).collect()
+    assert all(text(r["doc_id"]).startswith(r["text"]) and (r["size"], r["copy"], r["row"]) == (1, 2, 3) for r in mixed)
+    for first in range(0, len(mixed) - 20, 20):  # a: 90 documents, b: 30
+        assert 13 <= sum(r["source"] == "a" for r in mixed[first:first + 20]) <= 17
+
+
+def test_stages_keep_columns_and_take_odd_rows(spark, tmp_path):
+    rng = random.Random(4)
+    rows = [(i, words(rng, 70), "a", 1, "kept") for i in range(30)] + [(None, None, None, None, None), (3, "", "b", 0, "kept"), (4, "w " * 9000, None, 5, None)]
+    clashing = ["n", "gone", "document_key", "quality_score", "removed_words", "found", "_size", "size", "place", "component_id", "row.text"]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int, extra string")
+    documents = documents.select("*", *(F.col("extra").alias(c) for c in clashing))
+    labels = [(i, i % 2) for i in range(30)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in STAGES:
+        for docs in (documents.drop("n_chars") if name == "source mix" else documents, documents.limit(0)):
+            out = stage(spark, docs, str(tmp_path))
+            if name != STAGES[-1][0]:
+                assert out.columns == docs.columns
+                assert all(r["n"] == r["extra"] == r["quality_score"] == r["row.text"] for r in out.collect())
+            else:
+                assert out.count() == docs.count()
 
 
 def brute_anchors(text):
