@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from borrowscope.llm import shingles
+from borrowscope.llm import flat, shingles
 from borrowscope.llm.fingerprints import fingerprint, fingerprint_edits, likeness
 from borrowscope.llm.mixing import mix_sources, take_mix
-from borrowscope.llm.scoring import score_documents
+from borrowscope.llm.mixing_model import MixerLearner, count_bits, join_mixer, word_log10
+from borrowscope.llm.scoring import _frequent_words, score_documents
 from borrowscope.llm.shingles import near_duplicate_groups
 from borrowscope.llm.substrings import remove_repeated_passages
 from corpus_pipeline import STAGES, keep_one_of_each_group
@@ -234,3 +235,28 @@ def test_scores(spark, rows):
         assert r["base_score"] == pytest.approx(sum(np.log10((counts[w] + 0.1) / (n + 0.1 * (distinct + 1))) for w in own))
         assert np.isfinite(r["score"]) and r["score"] < 0
     assert score_documents(spark, spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+
+
+def test_frequent_words_of_all_texts(spark):
+    """A word that is rare in every part of the texts, but frequent in all of them, counts as frequent."""
+    texts = [(" ".join([f"part{i}word{j}" for j in range(600)] * 3 + ["everywhere"] * 2),) for i in range(4)]
+    frequent = _frequent_words(spark.createDataFrame(texts, "text string").repartition(4))
+    data = np.frombuffer(b"everywhere", np.uint8)
+    assert flat.span_hashes(data, np.array([0]), np.array([len(data)]))[0] in frequent and len(frequent) == 256
+
+
+def test_mixing_weights_from_all_words():
+    """Lists of words that are learnt apart count by their size, and none is left out."""
+    first, second = [b"abc", b"abd"] * 20, [b"xyz"]
+    counts = count_bits(first + second)
+    apart = []
+    for words_of_one in (first, second):
+        learner = MixerLearner(counts)
+        assert len(learner.learn(words_of_one)) == len(words_of_one)
+        apart.append(learner.sums())
+    sizes = [8 * sum(len(w) + 1 for w in words) for words in (first, second)]
+    model = join_mixer(counts, sum(apart))
+    alone = [join_mixer(counts, x) for x in apart]
+    assert np.isfinite(word_log10(model, first + second)).all()
+    assert not np.allclose(model.weights, alone[0].weights)
+    assert (sum(apart)[-2 * 256 * 33:-256 * 33]).sum() == sum(sizes)
