@@ -22,6 +22,8 @@ from borrowscope.llm import flat
 
 FEATURES = ("log_words", "word_length", "upper_share", "digit_share", "symbol_share", "point_share", "non_ascii_share",
             "distinct_words", "distinct_lines", "words_per_line", "short_words", "longest_word")
+#: Texts are taken in blocks of this size, as the arrays made of a block need many times its memory.
+_BLOCK_BYTES = 1 << 19
 #: Most labelled rows that a model is fitted on; the rest of a larger set is left out by a hash of the doc_id.
 MAX_ROWS = 200_000
 
@@ -42,7 +44,7 @@ def text_features(column: pa.Array) -> np.ndarray:
     """One row of FEATURES for each text; a NULL text counts as empty."""
     out = np.zeros((len(column), len(FEATURES)))
     at = {name: i for i, name in enumerate(FEATURES)}
-    for first, data, bounds in flat.text_blocks(column):
+    for first, data, bounds in flat.text_blocks(column, _BLOCK_BYTES):
         rows = out[first:first + len(bounds) - 1]
         size = np.maximum(np.diff(bounds), 1)
         for name, members in _CLASSES.items():

@@ -1,14 +1,16 @@
 """Classifier, tokenizer, vector search and sharding on small made-up rows."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from borrowscope.llm.components import connected_components
 from borrowscope.llm.pieces import SPACE, Encoder, Vocabulary, decode_documents, default_vocabulary, encode_documents, load_vocabulary
-from borrowscope.llm.quality import fit_additive, score_quality, train_quality_model
+from borrowscope.llm.quality import fit_additive, score_quality, text_features, train_quality_model
 from borrowscope.llm.sharding import lookup_table, place_on_shards
 from borrowscope.llm.vectors import nearest_vectors
 
@@ -35,6 +37,18 @@ def test_quality_of_held_out_documents(spark):
     assert all((out[i] >= 0.5) == bool(q) for i, _, q in rows if i % 4 == 0)
 
 
+def test_memory_of_text_features():
+    """A batch of 8 MB of text needs a few times the memory of one small block."""
+    texts = pa.array(["many short words, and a line\n" * 40] * 7000)
+    first = text_features(texts.slice(0, 1000))
+    tracemalloc.start()
+    features = text_features(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
+    assert (features == first[0]).all()
+
+
 def test_ids_equal_those_of_the_library(spark):
     from sentencepiece import SentencePieceProcessor
     library, vocabulary = SentencePieceProcessor(model_file=default_vocabulary()), load_vocabulary(default_vocabulary())
