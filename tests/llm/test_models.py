@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from borrowscope.llm import flat
 from borrowscope.llm.components import connected_components
 from borrowscope.llm.pieces import SPACE, Encoder, Vocabulary, decode_documents, default_vocabulary, encode_documents, load_vocabulary
 from borrowscope.llm.quality import fit_additive, score_quality, text_features, train_quality_model
@@ -49,6 +50,19 @@ def test_memory_of_text_features():
     assert (features == first[0]).all()
 
 
+def test_memory_of_word_hashes():
+    """Hashes of 2 MB of words take little more memory than the words, and do not depend on where a word stands."""
+    data = np.frombuffer(b"several words of a text " * 90_000, np.uint8)
+    start, end, _ = flat.find_words(data, np.array([0, len(data)]))
+    flat.span_hashes(data[:100], start[:5], end[:5])
+    tracemalloc.start()
+    hashes = flat.span_hashes(data, start, end)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 << 20
+    assert (hashes.reshape(-1, 5) == hashes[:5]).all() and len(set(hashes[:5].tolist())) == 5
+
+
 def test_ids_equal_those_of_the_library(spark):
     from sentencepiece import SentencePieceProcessor
     library, vocabulary = SentencePieceProcessor(model_file=default_vocabulary()), load_vocabulary(default_vocabulary())
