@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 SPACE = "▁"
-#: Words whose ids a task remembers.
-_REMEMBERED = 1_000_000
+#: Words whose ids a task remembers at least, if it met as many; twice as many at most.
+_REMEMBERED = 150_000
 _START, _CHARACTER = -1, -2
 
 
@@ -64,14 +64,21 @@ def load_vocabulary(path: str, merges: bool = True) -> Vocabulary:
 
 
 class _Known(dict):
-    """Ids of the segments met so far, as bytes; computes those that are missing."""
+    """Ids of the segments met lately, as bytes; computes those that are missing."""
 
     def __init__(self, compute):
         self.compute = compute
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, segment: str) -> bytes:
-        ids = self.compute(segment)
+        ids = self.older.get(segment)
+        if ids is None:
+            ids = self.compute(segment)
         if len(segment) < 64:
+            if len(self) >= _REMEMBERED:
+                # Frequent segments come back from here; those not met again are forgotten at the next turn.
+                self.older = dict(self)
+                self.clear()
             self[segment] = ids
         return ids
 
@@ -90,7 +97,7 @@ class Encoder:
         self.automaton.make_automaton()
         # Texts fall apart before a space that follows another character, if no piece holds both.
         apart = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.segments = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s:.+)").findall
+        self.segments = re.compile(" *[^ ]+| +" if apart else "(?s:.+)").findall
         self.known = _Known(self._segment)
         self.worst = min((vocabulary.scores[i] for i in self.ids.values()), default=0.0) - 10.0
         self.bytes = [p.replace(SPACE, " ").encode() for p in vocabulary.pieces]
@@ -145,6 +152,7 @@ class Encoder:
 
     def _segment(self, text: str) -> bytes:
         """Ids of a stretch of text, by the best path through its pieces."""
+        text = text.replace(" ", SPACE)
         path = self._merging_path(text) if self.v.merges else self._scored_path(text)
         ids, end = [], len(text)
         while end:
@@ -160,11 +168,8 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text."""
-        segments = self.segments(SPACE + text.replace(" ", SPACE)) if text else ()
-        ids = np.frombuffer(b"".join(map(self.known.__getitem__, segments)), np.int32)
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        return ids
+        segments = self.segments(" " + text.replace(SPACE, " ")) if text else ()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, segments)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.bytes.__getitem__, ids))

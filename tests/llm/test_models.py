@@ -63,6 +63,19 @@ def test_memory_of_word_hashes():
     assert (hashes.reshape(-1, 5) == hashes[:5]).all() and len(set(hashes[:5].tolist())) == 5
 
 
+def test_memory_of_remembered_words():
+    """An encoder that met 600,000 distinct words keeps the latest and gives the same ids again."""
+    encoder = Encoder(Vocabulary([SPACE, *"0123456789", "<unk>"], [-1.0] * 12, frozenset([11]), [], 11, False))
+    first = encoder.encode("123456 7").tolist()
+    tracemalloc.start()
+    for i in range(0, 600_000, 1000):
+        encoder.encode(" ".join(map(str, range(i, i + 1000))))
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 70 << 20
+    assert encoder.encode("123456 7").tolist() == first == [0, 2, 3, 4, 5, 6, 7, 0, 8]
+
+
 def test_ids_equal_those_of_the_library(spark):
     from sentencepiece import SentencePieceProcessor
     library, vocabulary = SentencePieceProcessor(model_file=default_vocabulary()), load_vocabulary(default_vocabulary())
