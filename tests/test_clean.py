@@ -51,3 +51,9 @@ def test_clean_transactions_flags_and_order(spark, sf_dir):
     keys = [(r.borrower_id, r.timestamp, r.transaction_id) for r in rows]
     assert keys == sorted(keys)
     assert out.where("amount IS NULL OR occupation IS NULL").count() == 0
+
+
+def test_cleaning_reads_the_log_once(spark, sf_dir):
+    """The many passes for fills and fences run over kept rows, not over the log and its join again."""
+    files = P.clean_transactions(spark, sf_dir).inputFiles()
+    assert files and not any("mobile_tx.parquet" in f or "borrowers.parquet" in f for f in files)
