@@ -17,6 +17,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,11 @@ class Vocabulary:
     unknown: int
     merges: bool
 
+    @cached_property
+    def encoder(self) -> Encoder:
+        """Kept for a worker's next tasks, and gone with the vocabulary when the worker takes up other work."""
+        return Encoder(self)
+
 
 def default_vocabulary() -> str:
     """The BPE model in the folder that TOKENIZER_DIR names."""
@@ -84,7 +90,7 @@ class _Known(dict):
 
 
 class Encoder:
-    """Encodes and decodes texts; built once in each task."""
+    """Encodes and decodes texts."""
 
     def __init__(self, vocabulary: Vocabulary):
         import ahocorasick
@@ -176,17 +182,6 @@ class Encoder:
         return text[1:].decode(errors="replace") if text[:1] == b" " else text.decode(errors="replace")
 
 
-_encoders: dict[int, Encoder] = {}
-
-
-def _encoder(vocabulary) -> Encoder:
-    """The task's encoder; a worker process keeps it for its next tasks."""
-    if vocabulary.value is not None and id(vocabulary.value) not in _encoders:
-        _encoders.clear()
-        _encoders[id(vocabulary.value)] = Encoder(vocabulary.value)
-    return _encoders[id(vocabulary.value)]
-
-
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` to every document.
 
@@ -198,7 +193,7 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared)
+        encoder = shared.value.encoder
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
@@ -223,7 +218,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, into: str = "de
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared)
+        encoder = shared.value.encoder
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)

@@ -29,6 +29,8 @@ from borrowscope.session import materialise
 MIN_WORDS = 50
 #: A cut needs so many zero bits, which depend on as many words: chunks have 8 words on average.
 _CUT_BITS = 3
+#: Texts are taken in blocks of this size, as the arrays made of a block need many times its memory.
+_BLOCK_BYTES = 1 << 19
 
 
 class _Stretches:
@@ -103,7 +105,7 @@ def _by_digest(digest: np.ndarray, doc: np.ndarray, word: np.ndarray) -> tuple[n
 
 def _stretch_rows(column: pa.Array, min_words: int) -> Iterator[tuple[np.ndarray, ...]]:
     """(row, first word in the text, words, chunk digest, digest) of all stretches."""
-    for first, data, bounds in flat.text_blocks(column):
+    for first, data, bounds in flat.text_blocks(column, _BLOCK_BYTES):
         start, end, upto = flat.find_words(data, bounds)
         row = np.repeat(np.arange(len(upto) - 1), np.diff(upto))
         windows = np.flatnonzero(np.arange(len(start)) + min_words <= upto[row + 1])
@@ -118,7 +120,8 @@ def _stretch_rows(column: pa.Array, min_words: int) -> Iterator[tuple[np.ndarray
         last = np.append(new[1:], len(windows)) - 1
         digest = stretches.hashes(windows[new], windows[last] + min_words)
         chunk = np.where(named[new] < 0, digest, np.append(chunks, np.uint64(0))[named[new]])
-        yield first + row[new], windows[new] - upto[row[new]], windows[last] - windows[new] + min_words, chunk, digest
+        yield ((first + row[new]).astype(np.int32), (windows[new] - upto[row[new]]).astype(np.int32),
+               (windows[last] - windows[new] + min_words).astype(np.int32), chunk, digest)
 
 
 def _stretches(min_words: int):
@@ -127,10 +130,14 @@ def _stretches(min_words: int):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             parts = list(_stretch_rows(batch.column("text"), min_words))
+            # Texts and parts go as soon as they are done with, so that they do not add to what follows.
+            del batch
             if not parts:
                 continue
             row, word, size, chunk, digest = (np.concatenate(x) for x in zip(*parts))
+            del parts
             doc, key = ids[row], digest.copy()
+            del row
             # Inside one document, equal stretches that overlap do not prove each other; their windows are compared.
             order, _ = _by_digest(digest, doc, word)
             new = np.append(True, (digest[order][1:] != digest[order][:-1]) | (doc[order][1:] != doc[order][:-1]))
@@ -157,7 +164,7 @@ def _asked(min_words: int):
             upto_asked = np.append(0, np.cumsum(pa.compute.list_value_length(asked).to_numpy()))
             asked_word, asked_size = (x.to_numpy().astype(np.int64) for x in asked.flatten().flatten())
             parts = []
-            for first, data, bounds in flat.text_blocks(batch.column("text")):
+            for first, data, bounds in flat.text_blocks(batch.column("text"), _BLOCK_BYTES):
                 start, end, upto = flat.find_words(data, bounds)
                 mine = slice(upto_asked[first], upto_asked[first + len(bounds) - 1])
                 row = np.repeat(np.arange(len(bounds) - 1), np.diff(upto_asked[first:first + len(bounds)]))
@@ -188,7 +195,7 @@ def _cleaner(names: list[str]):
             found = batch.column("found")
             upto_found = np.append(0, np.cumsum(pa.compute.list_value_length(found).fill_null(0).to_numpy()))
             word, length, mark, source = (x.to_numpy() for x in found.flatten().flatten())
-            for first, data, bounds in flat.text_blocks(batch.column("text")):
+            for first, data, bounds in flat.text_blocks(batch.column("text"), _BLOCK_BYTES):
                 start, end, upto = flat.find_words(data, bounds)
                 stretches = _Stretches(flat.span_hashes(data, start, end))
                 for i in range(len(bounds) - 1):

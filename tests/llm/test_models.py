@@ -1,7 +1,9 @@
 """Classifier, tokenizer, vector search and sharding on small made-up rows."""
 
+import gc
 import random
 import tracemalloc
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -145,3 +147,21 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     out = {r["node"]: r["component"] for r in connected_components(spark, links).collect()}
     assert out == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
+
+
+def test_an_encoder_goes_with_its_vocabulary():
+    vocabulary = Vocabulary([SPACE, "a", "<unk>"], [-1.0] * 3, frozenset([2]), [], 2, False)
+    encoder = weakref.ref(vocabulary.encoder)
+    assert vocabulary.encoder is encoder()
+    del vocabulary
+    gc.collect()
+    assert encoder() is None
+
+
+def test_blocks_hold_every_text_of_a_column():
+    texts = [None if i % 7 == 0 else f"text {i} é" for i in range(3100)]
+    column = pa.array(["left out", *texts]).slice(1)
+    found = {}
+    for first, data, bounds in flat.text_blocks(column, 5000):
+        found |= {first + i: data[a:b].tobytes().decode() for i, (a, b) in enumerate(zip(bounds, bounds[1:]))}
+    assert found == {i: t or "" for i, t in enumerate(texts)}
